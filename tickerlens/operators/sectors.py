@@ -69,6 +69,7 @@ def ticker_year_facts(settled: DataFrame, bounds: DataFrame) -> DataFrame:
             F.max(F.when(d == F.col("first_date"), F.col("close"))).alias("start_close"),
             F.max(F.when(d == F.col("last_date"), F.col("close"))).alias("end_close"),
             F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"),
+            F.sum("volume").cast("bigint").alias("volume_sum"),
             F.count(F.lit(1)).alias("quotes"),
         )
         .withColumn(
