@@ -24,15 +24,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep state write below it, so the files survive
-    the loss of any executor.
+    the loss of any executor. The setting is read from the session; a folder
+    already given to the SparkContext is used when the setting is absent.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder (HDFS, object store)"
-        )
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder (HDFS, object store)")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
