@@ -53,12 +53,12 @@ def indexed_calendar(quotes: DataFrame) -> DataFrame:
 def duplicate_keys(quotes: DataFrame) -> DataFrame:
     """(ticker, date) keys delivered more than once, with copies, loads, closes and conflicts.
 
-    One shuffle by (ticker, date); the three aggregation levels below it (whole
-    rows, loads, keys) reuse that partitioning.
+    Three aggregation levels - whole rows, loads, keys - each partial on the
+    map side, so copies of a row collapse before the first shuffle and the
+    later shuffles carry de-duplicated data.
     """
     rows = (
         quotes.where(F.col("date").isNotNull())
-        .repartition("ticker", "date")
         .groupBy(*QUOTE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_n"))
     )

@@ -5,14 +5,15 @@ arrive late. Settling keeps, for every (ticker, date), only the rows of the
 greatest ``loaded_at``, merged into one: the least ``low`` and the greatest of
 every other value, nulls ignored. The result does not depend on row order.
 
-Plan: one shuffle, hash-partitioned by (ticker, date), then two hash
-aggregations in the same stage - Spark sees that the partitioning already
-clusters both grouping keys and inserts no further exchange. The first level,
-keyed by (ticker, date, loaded_at), folds exact repeats and same-load copies;
-the second, keyed by (ticker, date), keeps the values of the latest load with
-``max_by``. Every buffer is fixed-width, so both are ``HashAggregate``.
-Partitioning by the full key spreads a hot ticker over all its dates, and a
-single (ticker, date) group is bounded by how often one day is re-delivered.
+Plan: two hash aggregations, each with map-side partial aggregation. The
+first, keyed by (ticker, date, loaded_at), folds exact repeats and same-load
+copies before its shuffle, so even a group of copies holding a large share of
+all rows leaves each map task as one row. The second, keyed by (ticker,
+date), keeps the values of the latest load with ``max_by`` and shuffles data
+already free of copies. Every buffer is fixed-width, so both are
+``HashAggregate``. (A single shuffle by (ticker, date) without the map-side
+step is slightly faster on clean data but sends every copy of a hot group to
+one task; a single struct-valued aggregation needs sort-based aggregation.)
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ def merge_loads(quotes: DataFrame) -> DataFrame:
     """One row per (ticker, date, loaded_at): least low, greatest other values."""
     return (
         quotes.where(F.col("date").isNotNull())
-        .repartition("ticker", "date")
         .groupBy("ticker", "date", "loaded_at")
         .agg(
             F.max("open").alias("open"),
