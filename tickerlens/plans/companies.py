@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerlens.functions.columns import MISSING_TOKENS
 from tickerlens.operators import companies as co
 from tickerlens.operators.ordering import number_rows
+from tickerlens.operators.sector_model import fill_with_model
 from tickerlens.sources.tables import read_listings
 
 
@@ -60,3 +61,8 @@ def clean_companies_csv(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned companies with a 0-based row index in ticker order, as written to CSV."""
     cleaned = co.clean_companies(read_listings(spark, source))
     return number_rows(cleaned, [F.col("ticker").asc()], "id", start=0).select("id", *co.COMPANY_COLUMNS)
+
+
+def sector_imputation_model(spark: SparkSession, source: str) -> DataFrame:
+    """Cleaned companies whose sectors the voting rule leaves missing, filled by a text model."""
+    return fill_with_model(co.clean_companies(read_listings(spark, source)))
