@@ -13,25 +13,25 @@ def _rows(df):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_merge_equals_settling_everything(spark, data_root, workdir, scale):
     quotes = read_quotes(spark, f"{data_root}/{scale}")
-    merged = merge_quote_batches(quotes, f"{workdir}/target", days_per_step=700)
+    merged = merge_quote_batches(quotes, f"{workdir}/target", rows_per_step=500)
     assert _rows(merged) == _rows(settle_quotes(quotes))
 
 
 def test_merge_survives_stops_and_restarts(spark, data_root, workdir):
     quotes = read_quotes(spark, f"{data_root}/sf0.001")
     target = f"{workdir}/target"
-    merge_quote_batches(quotes, target, days_per_step=900, stop_after_steps=1)
+    merge_quote_batches(quotes, target, rows_per_step=700, stop_after_steps=1)
     first = finished_days(spark, target)
-    assert 0 < len(first) <= 900
-    merge_quote_batches(quotes, target, days_per_step=400, stop_after_steps=2)
+    assert 0 < len(first) < 5000
+    merge_quote_batches(quotes, target, rows_per_step=300, stop_after_steps=2)
     second = finished_days(spark, target)
     assert first < second
-    final = merge_quote_batches(quotes, target, days_per_step=1500)
+    final = merge_quote_batches(quotes, target, rows_per_step=1000)
     all_days = {r.d for r in quotes.select(F.to_date(F.col("loaded_at")).alias("d")).distinct().collect()}
     assert finished_days(spark, target) == all_days
     assert _rows(final) == _rows(settle_quotes(quotes))
     # Running again finds nothing to do and changes nothing.
-    again = merge_quote_batches(quotes, target, days_per_step=1500)
+    again = merge_quote_batches(quotes, target, rows_per_step=1000)
     assert _rows(again) == _rows(final)
 
 
@@ -47,7 +47,7 @@ def test_earlier_load_never_replaces(spark, workdir):
         ],
         "ticker string, open double, close double, adj_close double, low double, high double, volume bigint, date string, loaded_at string",
     ).selectExpr("ticker", "open", "close", "adj_close", "low", "high", "volume", "cast(date as date) date", "cast(loaded_at as timestamp) loaded_at")
-    out = merge_quote_batches(rows, f"{workdir}/t", days_per_step=1).collect()
+    out = merge_quote_batches(rows, f"{workdir}/t", rows_per_step=1).collect()
     assert len(out) == 1
     r = out[0]
     assert (r.close, r.low, r.high, r.volume) == (12.0, 7.5, 13.0, 150)

@@ -10,7 +10,7 @@ settling the whole input at once.
 Layout under the target location::
 
     steps/step=<n>/year=<y>/   settled rows of year y as of step n
-    progress/step=<n>/         one row per finished day and per rewritten year
+    progress/step=<n>/         one row: the step's finished days and rewritten years
     rejected/step=<n>/         rows without a date, kept aside
 
 A step rewrites only the years its batch touches, so the cost of a step
@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from tickerlens.functions.columns import utc_date
 from tickerlens.operators.settle import SETTLED_COLUMNS, settle_quotes
 
-DAYS_PER_STEP = 512
-PROGRESS_SCHEMA = "kind string, day date, year int"
+ROWS_PER_STEP = 50_000_000
+PROGRESS_SCHEMA = "days array<date>, years array<int>"
 
 
 def _read_or_none(spark: SparkSession, path: str, **options) -> DataFrame | None:
@@ -51,7 +51,8 @@ def finished_days(spark: SparkSession, target: str) -> set:
     progress = read_progress(spark, target)
     if progress is None:
         return set()
-    return {r.day for r in progress.where("kind = 'day'").select("day").distinct().collect()}
+    days = progress.select(F.explode("days").alias("day")).distinct()
+    return {r.day for r in days.collect()}
 
 
 def _latest_pieces(spark: SparkSession, target: str, years=None) -> dict[int, int]:
@@ -59,7 +60,7 @@ def _latest_pieces(spark: SparkSession, target: str, years=None) -> dict[int, in
     progress = read_progress(spark, target)
     if progress is None:
         return {}
-    pieces = progress.where("kind = 'year'")
+    pieces = progress.select("step", F.explode("years").alias("year"))
     if years is not None:
         pieces = pieces.where(F.col("year").isin(list(years)))
     return {r.year: r.step for r in pieces.groupBy("year").agg(F.max("step").alias("step")).collect()}
@@ -82,45 +83,108 @@ def _last_step(spark: SparkSession, target: str) -> int:
     return int(row.s or 0)
 
 
+def load_day_runs(days: list, all_days: list) -> F.Column:
+    """A filter on ``loaded_at`` selecting exactly the given load days.
+
+    Days that follow each other in ``all_days`` (the days that have rows)
+    form one run, tested as one half-open time range, so the filter is a few
+    range comparisons that reach the Parquet scan; usually a step is one run.
+    """
+    position = {d: i for i, d in enumerate(all_days)}
+    runs, start, prev = [], None, None
+    for d in days:
+        if start is not None and position[d] == position[prev] + 1:
+            prev = d
+            continue
+        if start is not None:
+            runs.append((start, prev))
+        start = prev = d
+    if start is not None:
+        runs.append((start, prev))
+    cond = F.lit(False)
+    for first, last in runs:
+        low = datetime.combine(first, time(0), tzinfo=timezone.utc)
+        high = datetime.combine(last + timedelta(days=1), time(0), tzinfo=timezone.utc)
+        cond = cond | ((F.col("loaded_at") >= F.lit(low)) & (F.col("loaded_at") < F.lit(high)))
+    return cond
+
+
+def plan_days(quotes: DataFrame) -> list:
+    """Per load day: row count, years of its dated rows, whether it has undated rows.
+
+    One aggregation; the result has one row per load day (calendar-sized).
+    """
+    day = utc_date("loaded_at")
+    return sorted(
+        quotes.groupBy(day.alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.array_sort(F.collect_set(F.year("date"))).alias("years"),
+            F.max(F.col("date").isNull()).alias("undated"),
+        )
+        .collect(),
+        key=lambda r: r.day,
+    )
+
+
+def group_steps(days: list, rows_per_step: int, days_per_step: int | None = None) -> list[list]:
+    """Consecutive pending days grouped so a step holds at most ``rows_per_step`` rows
+    (a single larger day forms its own step) and, if given, at most ``days_per_step`` days."""
+    steps, current, size = [], [], 0
+    for d in days:
+        full_days = days_per_step is not None and len(current) >= days_per_step
+        if current and (size + d.rows > rows_per_step or full_days):
+            steps.append(current)
+            current, size = [], 0
+        current.append(d)
+        size += d.rows
+    if current:
+        steps.append(current)
+    return steps
+
+
 def merge_quote_batches(
     quotes: DataFrame,
     target: str,
-    days_per_step: int = DAYS_PER_STEP,
+    rows_per_step: int = ROWS_PER_STEP,
+    days_per_step: int | None = None,
     stop_after_steps: int | None = None,
 ) -> DataFrame | None:
     """Merges every not-yet-finished load day of ``quotes`` into ``target``; returns the table.
 
-    ``stop_after_steps`` ends the run early, as a stopped job would; calling
-    again resumes from the progress rows.
+    Steps are sized by rows, so one step's shuffle stays bounded however the
+    load is spread over days. ``stop_after_steps`` ends the run early, as a
+    stopped job would; calling again resumes from the progress rows.
     """
     spark = quotes.sparkSession
-    days_col = utc_date("loaded_at")
-    all_days = sorted(r.d for r in quotes.select(days_col.alias("d")).distinct().collect())
     done = finished_days(spark, target)
-    pending = [d for d in all_days if d not in done]
+    planned = plan_days(quotes)
+    pending = [d for d in planned if d.day not in done]
     step = _last_step(spark, target)
-    steps_run = 0
-    for i in range(0, len(pending), days_per_step):
+    latest = _latest_pieces(spark, target)
+    for steps_run, group in enumerate(group_steps(pending, rows_per_step, days_per_step)):
         if stop_after_steps is not None and steps_run >= stop_after_steps:
             break
-        days = pending[i : i + days_per_step]
         step += 1
-        # The loaded_at range reaches the Parquet scan; the day list picks the exact days.
-        low = datetime.combine(days[0], time(0), tzinfo=timezone.utc)
-        high = datetime.combine(days[-1] + timedelta(days=1), time(0), tzinfo=timezone.utc)
-        in_range = (F.col("loaded_at") >= F.lit(low)) & (F.col("loaded_at") < F.lit(high))
-        batch = quotes.where(in_range & days_col.isin(days))
-        batch.where(F.col("date").isNull()).write.mode("overwrite").parquet(f"{target}/rejected/step={step}")
-        dated = batch.where(F.col("date").isNotNull()).select(*SETTLED_COLUMNS)
-        years = sorted(r.y for r in dated.select(F.year("date").alias("y")).distinct().collect())
+        days = [d.day for d in group]
+        batch = quotes.where(load_day_runs(days, [d.day for d in planned]))
+        if any(d.undated for d in group):
+            batch.where(F.col("date").isNull()).write.mode("overwrite").parquet(f"{target}/rejected/step={step}")
+        years = sorted({y for d in group for y in d.years if y is not None})
         if years:
-            current = read_target(spark, target, years)
-            rows = dated if current is None else current.unionByName(dated)
+            dated = batch.where(F.col("date").isNotNull()).select(*SETTLED_COLUMNS)
+            have = [y for y in years if y in latest]
+            rows = dated
+            if have:
+                paths = [f"{target}/steps/step={latest[y]}/year={y}" for y in have]
+                current = spark.read.option("basePath", f"{target}/steps").parquet(*paths).select(*SETTLED_COLUMNS)
+                rows = current.unionByName(dated)
             merged = settle_quotes(rows).withColumn("year", F.year("date"))
-            merged.write.mode("overwrite").partitionBy("year").parquet(f"{target}/steps/step={step}")
-        progress = [("day", d, None) for d in days] + [("year", None, y) for y in years]
-        spark.createDataFrame(progress, PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            merged.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(
+                f"{target}/steps/step={step}"
+            )
+        spark.createDataFrame([(days, years)], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{target}/progress/step={step}"
         )
-        steps_run += 1
+        latest.update({y: step for y in years})
     return read_target(spark, target)
