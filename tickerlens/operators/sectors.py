@@ -146,105 +146,124 @@ def with_groups(facts: DataFrame, groups: DataFrame, group: str = "sector") -> D
     return facts.join(groups.where(F.col(group).isNotNull()).select("ticker", group), "ticker", "inner")
 
 
-def sector_report(
-    settled: DataFrame,
-    companies: DataFrame,
-    bounds: DataFrame,
-    group: str = "sector",
-) -> DataFrame:
-    """Yearly report per sector (or industry) with market or classified year bounds."""
-    facts = with_groups(ticker_year_facts(settled, bounds), companies, group)
-    return sector_report_from_facts(facts, group)
-
-
-def sector_report_own(settled: DataFrame, companies: DataFrame) -> DataFrame:
-    """Yearly report where tickers and sectors use their own first and last usable dates."""
-    sectors = known_groups(companies, "sector")
-    facts = with_groups(own_ticker_year_facts(settled), sectors, "sector")
-    g_best, g_name, g_val = _leader("pct", "top_gainer", "top_gainer_pct")
-    v_best, v_name, v_val = _leader("volume", "top_volume_ticker", "top_volume")
-    leaders = facts.groupBy("sector", "year").agg(F.count("pct").alias("contenders"), g_best, v_best)
-    levels = sector_daily_levels(attach_sector(settled, sectors)).where(F.col("level").isNotNull())
-    own_levels = (
+def own_group_levels(settled: DataFrame, groups: DataFrame, group: str = "sector") -> DataFrame:
+    """Per (group, year): return of the group's level between its own first and last dates
+    with any non-null close."""
+    levels = sector_daily_levels(attach_sector(settled, groups, group), group).where(F.col("level").isNotNull())
+    return (
         levels.withColumn("year", F.year("date"))
-        .groupBy("sector", "year")
+        .groupBy(group, "year")
         .agg(F.min_by("level", "date").alias("start_level"), F.max_by("level", "date").alias("end_level"))
-        .withColumn("sector_pct", pct_change("start_level", "end_level"))
+        .select(group, "year", pct_change("start_level", "end_level").alias(f"{group}_pct"))
     )
+
+
+def market_group_levels(facts: DataFrame, group: str = "sector") -> DataFrame:
+    """Per (group, year): return of the summed closes on the year's two bounds."""
     return (
-        leaders.where(F.col("contenders") > 0)
-        .join(own_levels, ["sector", "year"], "left")
-        .select(
-            "sector",
-            "year",
-            "sector_pct",
-            g_name,
-            g_val,
-            v_name,
-            v_val.cast("bigint").alias("top_volume"),
-        )
-        .orderBy("sector", "year")
+        facts.groupBy(group, "year")
+        .agg(level_sum("start_close").alias("start_level"), level_sum("end_close").alias("end_level"))
+        .select(group, "year", pct_change("start_level", "end_level").alias(f"{group}_pct"))
     )
 
 
-def sector_report_all_ties(settled: DataFrame, companies: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Yearly report keeping every tied gainer and every tied volume leader.
+def first_leaders(facts: DataFrame, group: str = "sector") -> DataFrame:
+    """Per (group, year): one top gainer and one volume leader, ties to the smallest ticker.
 
-    Maxima are aggregated per (sector, year) and joined back to the
-    per-(ticker, year) facts; the combinations of tied gainers and tied
-    leaders are the rows the report asks for.
+    The gainer is null when no ticker of the group has a return that year.
     """
-    facts = with_groups(ticker_year_facts(settled, bounds), companies, "sector")
-    per_group = facts.groupBy("sector", "year").agg(
-        level_sum("start_close").alias("start_level"),
-        level_sum("end_close").alias("end_level"),
-        F.max("pct").alias("_best_pct"),
-        F.max("volume").alias("_best_volume"),
+    g_best, g_name, g_val = _leader("pct", "top_gainer", "top_gainer_pct")
+    v_best, v_name, v_val = _leader("volume", "top_volume_ticker", "top_volume")
+    return facts.groupBy(group, "year").agg(g_best, v_best).select(
+        group, "year", g_name, g_val, v_name, v_val.cast("bigint").alias("top_volume")
     )
-    gainers = facts.where(F.col("pct").isNotNull()).join(per_group, ["sector", "year"]).where(
-        F.col("pct") == F.col("_best_pct")
+
+
+def all_leaders(facts: DataFrame, group: str = "sector") -> DataFrame:
+    """Per (group, year): every combination of a tied top gainer and a tied volume leader.
+
+    Maxima are aggregated per (group, year) and joined back to the facts;
+    exact equality on the double return and the integer volume.
+    """
+    best = facts.groupBy(group, "year").agg(F.max("pct").alias("_best_pct"), F.max("volume").alias("_best_volume"))
+    tagged = facts.join(best, [group, "year"])
+    gainers = tagged.where(F.col("pct") == F.col("_best_pct")).select(
+        group, "year", F.col("ticker").alias("top_gainer"), F.col("pct").alias("top_gainer_pct")
     )
-    leaders = facts.join(per_group.select("sector", "year", "_best_volume"), ["sector", "year"]).where(
-        F.col("volume") == F.col("_best_volume")
+    volume = tagged.where(F.col("volume") == F.col("_best_volume")).select(
+        group, "year", F.col("ticker").alias("top_volume_ticker"), F.col("volume").cast("bigint").alias("top_volume")
     )
-    return gainers.select(
-        "sector",
-        "year",
-        pct_change("start_level", "end_level").alias("sector_pct"),
-        F.col("ticker").alias("top_gainer"),
-        F.col("pct").alias("top_gainer_pct"),
-    ).join(
-        leaders.select(
-            "sector",
-            "year",
-            F.col("ticker").alias("top_volume_ticker"),
-            F.col("volume").alias("top_volume"),
-        ),
-        ["sector", "year"],
-    ).orderBy("sector", "year", "top_gainer", "top_volume_ticker")
+    return volume.join(gainers, [group, "year"], "left").select(
+        group, "year", "top_gainer", "top_gainer_pct", "top_volume_ticker", "top_volume"
+    )
+
+
+CALENDARS = ("market", "classified", "own")
+TIES = ("first", "all")
+
+
+def sector_report(
+    settled: DataFrame,
+    companies: DataFrame,
+    bounds: DataFrame | None = None,
+    group: str = "sector",
+    calendar: str = "market",
+    ties: str = "first",
+    dense: bool = False,
+    years: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Yearly report per sector (or industry): return of summed closes, top gainer, volume leader.
+
+    ``calendar`` picks the year bounds: ``market`` and ``classified`` use the
+    given ``bounds`` (one row per year, broadcast), ``own`` each ticker's and
+    sector's own first and last usable dates. ``ties="all"`` keeps every tied
+    leader. ``dense`` reports every known group and every year of ``years``,
+    with nulls where a measure is missing; otherwise only group-years in which
+    some ticker has a return.
+    """
+    if calendar not in CALENDARS or ties not in TIES:
+        raise ValueError(f"calendar must be one of {CALENDARS} and ties one of {TIES}")
+    groups = known_groups(companies, group)
+    if calendar == "own":
+        facts = with_groups(own_ticker_year_facts(settled), groups, group)
+        levels = own_group_levels(settled, groups, group)
+    else:
+        if bounds is None:
+            raise ValueError("market and classified calendars need year bounds")
+        facts = with_groups(ticker_year_facts(settled, bounds), groups, group)
+        levels = market_group_levels(facts, group)
+    if ties == "first" and calendar != "own" and not dense:
+        return sector_report_from_facts(facts, group)
+    leaders = first_leaders(facts, group) if ties == "first" else all_leaders(facts, group)
+    report = leaders.join(levels, [group, "year"], "left")
+    if dense:
+        if years is None:
+            raise ValueError("a dense report needs its year range")
+        grid = year_grid(groups.select(group).distinct(), *years)
+        report = grid.join(report, [group, "year"], "left")
+    else:
+        report = report.where(F.col("top_gainer").isNotNull())
+    order = [group, "year"] + (["top_gainer", "top_volume_ticker"] if ties == "all" else [])
+    return report.select(
+        group, "year", f"{group}_pct", "top_gainer", "top_gainer_pct", "top_volume_ticker", "top_volume"
+    ).orderBy(*order)
+
+
+def sector_report_own(settled: DataFrame, companies: DataFrame) -> DataFrame:
+    """Yearly report where tickers and sectors use their own first and last usable dates."""
+    return sector_report(settled, companies, calendar="own")
+
+
+def sector_report_all_ties(settled: DataFrame, companies: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Yearly report keeping every tied gainer and every tied volume leader."""
+    return sector_report(settled, companies, bounds, ties="all")
 
 
 def sector_report_dense(
     settled: DataFrame, companies: DataFrame, bounds: DataFrame, first_year: int, last_year: int
 ) -> DataFrame:
     """Report over every known sector x every year of the range, nulls where a metric is missing."""
-    sectors = known_groups(companies, "sector")
-    facts = with_groups(ticker_year_facts(settled, bounds), sectors, "sector")
-    report = group_year_report(facts, "sector")
-    grid = year_grid(sectors.select("sector").distinct(), first_year, last_year)
-    return (
-        grid.join(report, ["sector", "year"], "left")
-        .select(
-            "sector",
-            "year",
-            "sector_pct",
-            "top_gainer",
-            "top_gainer_pct",
-            "top_volume_ticker",
-            "top_volume",
-        )
-        .orderBy("sector", "year")
-    )
+    return sector_report(settled, companies, bounds, dense=True, years=(first_year, last_year))
 
 
 def known_groups(companies: DataFrame, group: str = "sector") -> DataFrame:

@@ -30,13 +30,18 @@ def _ticker_summary(spark: SparkSession, a) -> None:
 
 
 def _sector_report(spark: SparkSession, a) -> None:
-    report = sectors.sector_report(spark, a.input, (a.first_year, a.last_year))
+    report = sectors.sector_report(
+        spark, a.input, (a.first_year, a.last_year), calendar=a.calendar, ties=a.ties, dense=a.dense
+    )
     sinks.write_table(report, f"{a.output}/sector_report")
     sinks.write_text_report(text.sector_report_lines(report), f"{a.output}/sector_report_text")
 
 
 def _similar_tickers(spark: SparkSession, a) -> None:
-    pairs = similarity.similar_tickers(spark, a.input, a.year, a.threshold)
+    calendar = "own" if a.calendar == "own" else "market"
+    pairs = similarity.similar_tickers(
+        spark, a.input, a.year, a.threshold, calendar=calendar, drop_flat=a.drop_flat, both_orders=a.both_orders
+    )
     sinks.write_table(pairs, f"{a.output}/similar_tickers")
     sinks.write_text_report(text.pair_lines(pairs), f"{a.output}/similar_pairs_text")
 
@@ -104,6 +109,11 @@ def parse_args(argv=None):
     p.add_argument("--last-year", type=int, default=2018)
     p.add_argument("--year", type=int, default=2017)
     p.add_argument("--threshold", type=float, default=1.0, help="percentage points")
+    p.add_argument("--calendar", choices=["market", "classified", "own"], default="market")
+    p.add_argument("--ties", choices=["first", "all"], default="first")
+    p.add_argument("--dense", action="store_true")
+    p.add_argument("--drop-flat", action="store_true")
+    p.add_argument("--both-orders", action="store_true")
     return p.parse_args(argv)
 
 

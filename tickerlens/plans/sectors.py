@@ -13,54 +13,69 @@ from tickerlens.plans.inputs import cleaned_companies, delivered_quotes, market_
 REPORT_YEARS = (2009, 2018)
 
 
-def sector_report(spark: SparkSession, source: str, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
+def year_bounds(spark: SparkSession, source: str, years: tuple[int, int], calendar: str, companies: DataFrame) -> DataFrame | None:
+    """Year bounds of a calendar rule: over all tickers (``market``), over tickers with
+    a known sector (``classified``), or none (``own``: each ticker's own dates)."""
+    if calendar == "own":
+        return None
+    quotes = delivered_quotes(spark, source, years)
+    if calendar == "classified":
+        quotes = quotes.join(known_sectors(companies).select("ticker"), "ticker", "left_semi")
+    return cal.period_bounds(quotes, "year")
+
+
+def sector_report(
+    spark: SparkSession,
+    source: str,
+    years: tuple[int, int] = REPORT_YEARS,
+    calendar: str = "market",
+    ties: str = "first",
+    dense: bool = False,
+    group: str = "sector",
+) -> DataFrame:
     """Per sector and year: return of summed closes, top gainer and most traded ticker.
 
-    Year bounds are taken over every ticker's quotes, before any sector is
-    attached.
+    Year bounds are taken before any sector is attached: over every ticker
+    (``market``), over tickers with a known sector (``classified``), or per
+    ticker and sector (``own``). ``ties="all"`` keeps every tied leader and
+    ``dense`` reports the full grid of known sectors and years.
     """
+    companies = cleaned_companies(spark, source)
     return sx.sector_report(
-        settled_quotes(spark, source, years), cleaned_companies(spark, source), market_bounds(spark, source, "year", years)
+        settled_quotes(spark, source, years),
+        companies,
+        year_bounds(spark, source, years, calendar, companies),
+        group=group,
+        calendar=calendar,
+        ties=ties,
+        dense=dense,
+        years=years,
     )
 
 
 def sector_report_classified(spark: SparkSession, source: str, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
     """Sector report whose year bounds come only from tickers with a known sector."""
-    companies = cleaned_companies(spark, source)
-    classified = delivered_quotes(spark, source, years).join(known_sectors(companies).select("ticker"), "ticker", "left_semi")
-    return sx.sector_report(settled_quotes(spark, source, years), companies, cal.period_bounds(classified, "year"))
+    return sector_report(spark, source, years, calendar="classified")
 
 
 def sector_report_own(spark: SparkSession, source: str, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
     """Sector report where tickers and sectors run between their own first and last usable dates."""
-    return sx.sector_report_own(settled_quotes(spark, source, years), cleaned_companies(spark, source))
+    return sector_report(spark, source, years, calendar="own")
 
 
 def sector_report_all_ties(spark: SparkSession, source: str, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
     """Sector report keeping every tied top gainer and every tied volume leader."""
-    return sx.sector_report_all_ties(
-        settled_quotes(spark, source, years), cleaned_companies(spark, source), market_bounds(spark, source, "year", years)
-    )
+    return sector_report(spark, source, years, ties="all")
 
 
 def sector_report_dense(spark: SparkSession, source: str, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
     """Sector report over every known sector and every year of the range."""
-    return sx.sector_report_dense(
-        settled_quotes(spark, source, years),
-        cleaned_companies(spark, source),
-        market_bounds(spark, source, "year", years),
-        *years,
-    )
+    return sector_report(spark, source, years, dense=True)
 
 
 def industry_report(spark: SparkSession, source: str, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
     """The sector report's yearly measures per cleaned (unfilled) industry."""
-    return sx.sector_report(
-        settled_quotes(spark, source, years),
-        cleaned_companies(spark, source),
-        market_bounds(spark, source, "year", years),
-        group="industry",
-    )
+    return sector_report(spark, source, years, group="industry")
 
 
 def attach_sector(spark: SparkSession, source: str) -> DataFrame:

@@ -20,21 +20,38 @@ def _vectors(spark: SparkSession, source: str, year: int, calendar: str = "marke
     return sim.return_vectors(sim.monthly_returns(settled, bounds, calendar))
 
 
-def similar_tickers(spark: SparkSession, source: str, year: int = YEAR, threshold: float = THRESHOLD) -> DataFrame:
-    """Pairs within ``threshold`` percentage points in every month of ``year`` (market month bounds)."""
-    return sim.similar_pairs(_vectors(spark, source, year), threshold)
+def similar_tickers(
+    spark: SparkSession,
+    source: str,
+    year: int = YEAR,
+    threshold: float = THRESHOLD,
+    calendar: str = "market",
+    drop_flat: bool = False,
+    both_orders: bool = False,
+) -> DataFrame:
+    """Pairs within ``threshold`` percentage points in every month of ``year``.
+
+    ``calendar`` is ``market`` (month bounds over all tickers) or ``own``
+    (each ticker's own first and last usable close); ``drop_flat`` excludes
+    tickers with a month that rounds to 0.000; ``both_orders`` adds the
+    mirrored rows.
+    """
+    vectors = _vectors(spark, source, year, calendar)
+    if drop_flat:
+        vectors = sim.drop_flat(vectors)
+    return sim.similar_pairs(vectors, threshold, both_orders)
 
 
 def similar_tickers_own(spark: SparkSession, source: str, year: int = YEAR, threshold: float = THRESHOLD) -> DataFrame:
     """Similar pairs where each month runs between the ticker's own first and last usable close."""
-    return sim.similar_pairs(_vectors(spark, source, year, "own"), threshold)
+    return similar_tickers(spark, source, year, threshold, calendar="own")
 
 
 def similar_tickers_nonflat(
     spark: SparkSession, source: str, year: int = YEAR, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Similar pairs of tickers with no month whose return rounds to 0.000."""
-    return sim.similar_pairs(sim.drop_flat(_vectors(spark, source, year)), threshold)
+    return similar_tickers(spark, source, year, threshold, drop_flat=True)
 
 
 def similar_pair_counts(spark: SparkSession, source: str, year: int = YEAR, thresholds=COUNT_THRESHOLDS) -> DataFrame:
