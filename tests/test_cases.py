@@ -230,3 +230,17 @@ def test_plans_have_no_python_or_nested_loops(spark, data_root):
     for df in (history.ticker_summary(spark, src), sectors.sector_report(spark, src), similarity.similar_tickers(spark, src)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_drawdown_finds_deepest_fall_from_running_peak(spark):
+    from tickerlens.operators.drawdowns import yearly_drawdowns
+
+    # Made-up closes for the test: peak 12 on 01-05 (again on 01-09), trough 9 on 01-06.
+    closes = [("01-03", 10), ("01-04", 11), ("01-05", 12), ("01-06", 9), ("01-09", 12), ("01-10", 10.5)]
+    rows = [quote("AAA", f"2017-{d}", c, c, c, 1) for d, c in closes]
+    rows.append(quote("BBB", "2017-01-03", 5, 5, 5, 1))
+    rows.append(quote("BBB", "2017-01-04", 6, 6, 6, 1))
+    got = {r.ticker: tuple(r)[2:] for r in yearly_drawdowns(spark.createDataFrame(rows, QUOTES)).collect()}
+    d = dt.date.fromisoformat
+    assert got["AAA"] == (d("2017-01-05"), 12.0, d("2017-01-06"), 9.0, -25.0)
+    assert got["BBB"] == (d("2017-01-03"), 5.0, d("2017-01-03"), 5.0, 0.0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.functions.columns import epoch_seconds, iso_date, iso_weekday
 from tickerlens.operators import calendar as cal
+from tickerlens.operators import drawdowns
 from tickerlens.operators import summary
 from tickerlens.plans.inputs import delivered_quotes, market_bounds, settled_quotes
 from tickerlens.operators.similarity import monthly_returns
@@ -98,3 +99,8 @@ def ticker_yearly_returns_own(spark: SparkSession, source: str) -> DataFrame:
     return cal.own_returns(settled_quotes(spark, source), "year").select(
         "ticker", "year", "first_date", "last_date", "start_close", "end_close", "pct"
     )
+
+
+def ticker_drawdowns(spark: SparkSession, source: str) -> DataFrame:
+    """Per ticker and year: the deepest fall of the close from a running peak, with its dates."""
+    return drawdowns.yearly_drawdowns(settled_quotes(spark, source))
