@@ -244,3 +244,24 @@ def test_drawdown_finds_deepest_fall_from_running_peak(spark):
     d = dt.date.fromisoformat
     assert got["AAA"] == (d("2017-01-05"), 12.0, d("2017-01-06"), 9.0, -25.0)
     assert got["BBB"] == (d("2017-01-03"), 5.0, d("2017-01-03"), 5.0, 0.0)
+
+
+def test_report_options_combine(five):
+    settled, companies, bounds = _report_inputs(*five)
+    dense_ties = [
+        tuple(r)
+        for r in sx.sector_report(settled, companies, bounds, ties="all", dense=True, years=(2017, 2017)).collect()
+    ]
+    assert dense_ties == [("ENERGY", 2017, None, None, None, "DDD", 100), ("TECH", 2017, 50.0, "AAA", 20.0, "BBB", 500)]
+    own_dense = [
+        tuple(r)
+        for r in sx.sector_report(settled, companies, calendar="own", dense=True, years=(2016, 2017)).collect()
+    ]
+    assert own_dense == [
+        ("ENERGY", 2016, None, None, None, None, None),
+        ("ENERGY", 2017, 25.0, "DDD", 25.0, "DDD", 100),
+        ("TECH", 2016, None, None, None, None, None),
+        ("TECH", 2017, 50.0, "CCC", 200.0, "BBB", 500),
+    ]
+    with pytest.raises(ValueError):
+        sx.sector_report(settled, companies, calendar="weekly")
