@@ -185,15 +185,22 @@ def null_counts(df: DataFrame, columns=None, tokens=None) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame, columns=None) -> DataFrame:
-    """Exact distinct values per column, a null counting as one value if present."""
+    """Exact distinct values per column, a null counting as one value if present.
+
+    Each column is its own distinct grouping (partial aggregation shrinks it
+    before the shuffle, and grouping keeps null as one value); several
+    ``count_distinct`` in one aggregation would instead copy every row once
+    per column.
+    """
     columns = list(columns or df.columns)
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs.append((F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).alias(f"_d{i}"))
-    parts = ", ".join(f"'{c}', _d{i}" for i, c in enumerate(columns))
-    return df.agg(*aggs).selectExpr(f"stack({len(columns)}, {parts}) as (column, distinct)").select(
-        "column", F.col("distinct").cast("bigint").alias("distinct")
-    )
+    parts = [
+        df.select(c).distinct().agg(F.count(F.lit(1)).alias("distinct")).select(F.lit(c).alias("column"), "distinct")
+        for c in columns
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("column", F.col("distinct").cast("bigint").alias("distinct"))
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
