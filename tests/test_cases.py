@@ -204,6 +204,10 @@ def test_band_join_equals_brute_force(spark):
             if a < b and all(abs(x - y) <= t for x, y in zip(va, vb))
         }
         assert got == want and len(want) > 0
+    for months in ((0, 6), (3, 11)):
+        got = {(r.ticker_a, r.ticker_b) for r in sim.band_join_candidates(vectors, 1000, months).where(sim.within(1000)).collect()}
+        want = {(a, b) for a, va in rows for b, vb in rows if a < b and all(abs(x - y) <= 1000 for x, y in zip(va, vb))}
+        assert got == want
     counts = {r.threshold: r.pairs for r in sim.pair_counts(vectors, [0.5, 1, 2, 5]).collect()}
     assert counts[0.5] <= counts[1.0] <= counts[2.0] <= counts[5.0]
 

@@ -6,7 +6,8 @@ integer arithmetic: a pair is similar when ``|m(a_i) - m(b_i)| <= t`` in every
 month, that is, when the Chebyshev distance of the vectors is at most ``t``.
 
 Pairs are found with an exact band join instead of an all-pairs product. Two
-months are cut into cells of width ``w = max(t, 1)``; values within ``t`` of
+months - by default the two whose returns are most spread out, so cells are
+sparsest - are cut into cells of width ``w = max(t, 1)``; values within ``t`` of
 each other lie in the same or a neighbouring cell. One side is expanded into
 its 3 x 3 neighbourhood and equi-joined to the other side's home cell, so each
 candidate pair meets exactly once and no ``distinct`` is needed; the other ten
@@ -23,8 +24,6 @@ from tickerlens.functions.columns import from_milli, milli
 from tickerlens.operators import calendar as cal
 
 MONTHS = 12
-# The two months that key the grid (0-based positions in the vector).
-GRID_MONTHS = (0, 6)
 PAIR_VALUE_COLUMNS = tuple(f"{side}_{m:02d}" for m in range(1, MONTHS + 1) for side in ("a", "b"))
 PAIR_COLUMNS = ("ticker_a", "ticker_b", *PAIR_VALUE_COLUMNS)
 
@@ -70,30 +69,47 @@ def vectors_as_returns(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _cells(values, width: int) -> list:
-    return [F.floor(values[i] / F.lit(width)).cast("bigint") for i in GRID_MONTHS]
+def _cells(values, width: int, months) -> list:
+    return [F.floor(values[i] / F.lit(width)).cast("bigint") for i in months]
 
 
-def band_join_candidates(vectors: DataFrame, reach: int) -> DataFrame:
+def widest_months(vectors: DataFrame, count: int = 2) -> tuple[int, ...]:
+    """The ``count`` months whose returns are most spread out across tickers.
+
+    Gridding on them puts the fewest tickers in each cell. The statistic is
+    one aggregation over the vectors; any choice of months gives the same
+    pairs, so this only affects how many candidates are tested.
+    """
+    row = vectors.agg(
+        *[F.stddev_pop(F.col("milli")[i].cast("double")).alias(f"s{i}") for i in range(MONTHS)]
+    ).collect()[0]
+    spread = [(row[f"s{i}"] if row[f"s{i}"] is not None else -1.0, -i) for i in range(MONTHS)]
+    return tuple(sorted(-i for _, i in sorted(spread, reverse=True)[:count]))
+
+
+def band_join_candidates(vectors: DataFrame, reach: int, months=None) -> DataFrame:
     """Ordered pairs (a < b) whose grid months lie within ``reach`` thousandths.
 
-    Returns ``ticker_a, ticker_b, ma, mb`` (the two milli arrays).
+    ``months`` are the two vector positions that key the grid (by default
+    the two with the widest spread). Returns ``ticker_a, ticker_b, ma, mb``
+    (the two milli arrays).
     """
+    months = tuple(months) if months is not None else widest_months(vectors)
     width = max(int(reach), 1)
     home = vectors.select(
         F.col("ticker").alias("ticker_b"),
         F.col("milli").alias("mb"),
-        *[c.alias(f"_c{i}") for i, c in enumerate(_cells(F.col("milli"), width))],
+        *[c.alias(f"_c{i}") for i, c in enumerate(_cells(F.col("milli"), width, months))],
     )
     offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
     near = vectors.select(
         F.col("ticker").alias("ticker_a"),
         F.col("milli").alias("ma"),
-        *[c.alias(f"_h{i}") for i, c in enumerate(_cells(F.col("milli"), width))],
+        *[c.alias(f"_h{i}") for i, c in enumerate(_cells(F.col("milli"), width, months))],
     )
-    for i in range(len(GRID_MONTHS)):
+    for i in range(len(months)):
         near = near.withColumn(f"_o{i}", F.explode(offsets)).withColumn(f"_c{i}", F.col(f"_h{i}") + F.col(f"_o{i}"))
-    keys = [f"_c{i}" for i in range(len(GRID_MONTHS))]
+    keys = [f"_c{i}" for i in range(len(months))]
     return (
         near.join(home, keys, "inner")
         .where(F.col("ticker_a") < F.col("ticker_b"))
