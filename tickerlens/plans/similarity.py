@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerlens.operators import similarity as sim
 from tickerlens.operators.graph import connected_components
 from tickerlens.plans.inputs import market_bounds, settled_quotes
+from tickerlens.session import checkpoint_root
 
 YEAR = 2017
 THRESHOLD = 1.0
@@ -15,9 +16,16 @@ COUNT_THRESHOLDS = (0.5, 1.0, 2.0, 5.0)
 
 
 def _vectors(spark: SparkSession, source: str, year: int, calendar: str = "market") -> DataFrame:
+    """Return vectors of the year, written once to the shared checkpoint folder.
+
+    The vectors (one row of twelve numbers per ticker) feed the grid-month
+    statistic and both sides of the band join; checkpointing them means the
+    year's quotes are scanned and settled once and the lineage is cut there.
+    """
+    checkpoint_root(spark)
     settled = settled_quotes(spark, source, (year, year))
     bounds = market_bounds(spark, source, "month", (year, year))
-    return sim.return_vectors(sim.monthly_returns(settled, bounds, calendar))
+    return sim.return_vectors(sim.monthly_returns(settled, bounds, calendar)).checkpoint()
 
 
 def similar_tickers(
