@@ -19,38 +19,40 @@ from pyspark.sql import functions as F
 
 from tickerlens.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def _both_directions(edges: DataFrame) -> DataFrame:
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(vertex, label): each vertex of ``edges`` (src, dst) with its component's least vertex."""
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(vertex, label): each vertex of ``edges`` (src, dst) with its component's least vertex.
+
+    Rounds repeat until no label changes, however many the graph needs.
+    """
     spark = edges.sparkSession
     checkpoint_root(spark)
     links = _both_directions(edges).checkpoint()
     labels = links.select(F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = links.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), "label"
+            F.col("dst").alias("vertex"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
+        )
+        lowest = (
+            labels.select("vertex", "label", F.col("label").alias("_old"))
+            .unionByName(offered)
+            .groupBy("vertex")
+            .agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
         )
-        lowest = labels.unionByName(offered).groupBy("vertex").agg(F.min("label").alias("label"))
         hop = lowest.select(F.col("vertex").alias("_via"), F.col("label").alias("_far"))
         jumped = (
             lowest.join(hop, F.col("label") == F.col("_via"))
-            .select("vertex", F.least(F.col("label"), F.col("_far")).alias("label"))
+            .select("vertex", F.least(F.col("label"), F.col("_far")).alias("label"), "_old")
             .checkpoint()
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "vertex").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("vertex", "label")
+        if jumped.where(F.col("label") != F.col("_old")).isEmpty():
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
