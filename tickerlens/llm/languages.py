@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlens.llm.chunks import ChunkSums
 from tickerlens.llm.columns import free_name, text_function
 
 ORDER = 4
@@ -35,7 +36,6 @@ UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 600
 #: Characters of average text added to each text before it may be rejected, so that short texts need more proof.
 PRIOR_CHARACTERS = 60
-TABLE_ENTRIES = 700_000
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -113,11 +113,7 @@ class LanguageModels:
         self.unknown = np.array([-math.log(m.back_off("") * m.even) for m in models])
         self.rejected_above = np.full(len(models), np.inf)
         self.usual = np.zeros(len(models))
-        self.rows: dict[str, int] = {}
-        self.sums = np.zeros((0, len(models) + 1), np.float32)
-
-    def __getstate__(self):
-        return self.__dict__ | {"rows": {}, "sums": self.sums[:0]}
+        self.totals = ChunkSums(len(models) + 1, self.chunk_costs).totals
 
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         row = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
@@ -144,34 +140,16 @@ class LanguageModels:
             left = np.concatenate([now, later])
         return out
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Score new chunks together and keep a row for each: costs per language, then characters."""
-        if len(self.rows) + len(chunks) > len(self.sums):
-            self.sums = np.concatenate([self.sums, np.zeros((max(len(chunks), len(self.sums), 1 << 14), self.sums.shape[1]), np.float32)])
+    def chunk_costs(self, chunks: list[str]) -> np.ndarray:
+        """Per chunk: its words' nats under each language, then their characters (each word's end counts as one)."""
         words = [LETTERS.findall(c) for c in chunks]
         padded = ["".join(START + w + END for w in own) for own in words]
         sizes = np.fromiter(map(len, padded), np.int64, len(padded))
         costs = self.character_costs("".join(padded))
         costs = np.concatenate([np.zeros((1, costs.shape[1])), np.cumsum(costs, axis=0)])
         ends = np.cumsum(sizes)
-        first = len(self.rows)
-        self.sums[first : first + len(chunks), :-1] = costs[ends] - costs[ends - sizes]
-        self.sums[first : first + len(chunks), -1] = sizes - np.fromiter(map(len, words), np.int64, len(words))
-        self.rows.update(zip(chunks, range(first, first + len(chunks)), strict=True))
-
-    def totals(self, texts: list) -> np.ndarray:
-        """Per text: its nats under each language, then its characters (each word's end counts as one)."""
-        split = [(t or "").lower().split() for t in texts]
-        new = set(chain.from_iterable(split)).difference(self.rows)
-        if len(self.rows) + len(new) > TABLE_ENTRIES:
-            self.rows.clear()
-            new = set(chain.from_iterable(split))
-        if new:
-            self._learn(list(new))
-        rows = self.rows
-        return np.array(
-            [self.sums[np.fromiter(map(rows.__getitem__, s), np.int64, len(s))].sum(axis=0, dtype=np.float64) for s in split]
-        ).reshape(len(texts), len(self.languages) + 1)
+        characters = sizes - np.fromiter(map(len, words), np.int64, len(words))
+        return np.column_stack([costs[ends] - costs[ends - sizes], characters])
 
     def predict(self, texts: list) -> list[dict]:
         """Language, confidence and whether it is rejected, per text."""

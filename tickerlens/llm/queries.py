@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import bpe, decontaminate, languages, quality, simhash, token_files
+from tickerlens.llm import bpe, decontaminate, languages, licenses, quality, simhash, token_files, toxicity
 from tickerlens.llm.columns import documents, fold
 from tickerlens.session import scratch_folder
 
@@ -73,3 +73,16 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), languages.predicted(docs, "text", language_models(docs)).alias("language")
     )
     return found.select("doc_id", "held_out", "language.*")
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document; one fifth of the documents is held out from learning."""
+    docs = documents(spark, sf_dir)
+    model = toxicity.fit(docs.where(fold("doc_id", 5) != 0), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    scored = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), toxicity.toxicity(docs, "text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that every document names."""
+    return licenses.scan(documents(spark, sf_dir))
