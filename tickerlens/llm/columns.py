@@ -37,6 +37,14 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+LARGEST_BROADCAST_ROWS = 50_000
+
+
+def join_small(rows: DataFrame, groups: DataFrame, on) -> DataFrame:
+    """Left join with a table of groups: broadcast if it proves small, else left to the planner."""
+    return rows.join(F.broadcast(groups) if groups.count() <= LARGEST_BROADCAST_ROWS else groups, on, "left")
+
+
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.llm.columns import free_name, text_function
+from tickerlens.llm.columns import free_name, join_small, text_function
 
 SPACES = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
@@ -40,7 +40,6 @@ SIZE = len(STATISTICS)
 KEPT_SHARE = 0.5
 STEPS = 4
 LEAST_ROWS = 100
-LARGEST_BROADCAST_ROWS = 50_000
 #: Squared distance beyond which a document is rejected: about one clean document in three million at four statistics.
 FARTHEST = 36.0
 
@@ -128,11 +127,6 @@ def _estimate(bands: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _joined(rows: DataFrame, small: DataFrame, on) -> DataFrame:
-    """Join a table of groups: broadcast while it is known to be small, otherwise as Spark plans it."""
-    return rows.join(F.broadcast(small) if small.count() <= LARGEST_BROADCAST_ROWS else small, on, "left")
-
-
 def fit(counted: DataFrame) -> DataFrame:
     """(lang_, source_, center, inverse): the estimate for each language and source.
 
@@ -158,7 +152,7 @@ def fit(counted: DataFrame) -> DataFrame:
         .checkpoint()
     )
     same_kind = F.col("lang").eqNullSafe(F.col("lang_")) & F.col("source").eqNullSafe(F.col("source_"))
-    rows = _joined(rows, groups, same_kind).select("group", "x").checkpoint()
+    rows = join_small(rows, groups, same_kind).select("group", "x").checkpoint()
     quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(SIZE)]
     spread = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + least**2 for i, (_, least) in enumerate(STATISTICS.values())]
     estimates = (
@@ -174,7 +168,7 @@ def fit(counted: DataFrame) -> DataFrame:
     )
     for _ in range(STEPS):
         bands = (
-            _joined(rows, estimates, "group")
+            join_small(rows, estimates, "group")
             .where("center is not null")
             .withColumn("band", F.floor(8 * F.ln(_distance() + 1e-6)))
             .groupBy("group", "band")
@@ -192,7 +186,7 @@ def _verdict(counted: DataFrame, estimates: DataFrame) -> DataFrame:
     """``counted`` with base_failed, distance (null without an estimate) and kept."""
     same_kind = F.col("lang").eqNullSafe(F.col("lang_")) & F.col("source").eqNullSafe(F.col("source_"))
     return (
-        _joined(counted, estimates, same_kind)
+        join_small(counted, estimates, same_kind)
         .withColumn("base_failed", base_failed())
         .withColumn("x", F.when(F.col("n_words") > 0, _statistics()))
         .withColumn("distance", _distance())

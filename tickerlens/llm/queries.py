@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import bpe, decontaminate, languages, licenses, quality, simhash, token_files, toxicity
+from tickerlens.llm import bpe, decontaminate, languages, licenses, pages, quality, simhash, token_files, toxicity
 from tickerlens.llm.columns import documents, fold
 from tickerlens.session import scratch_folder
 
@@ -86,3 +86,9 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that every document names."""
     return licenses.scan(documents(spark, sf_dir))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.extract(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
