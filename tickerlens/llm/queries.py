@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import bpe, decontaminate, languages, licenses, pages, quality, simhash, token_files, toxicity
+from tickerlens.llm import bpe, decontaminate, languages, licenses, pages, quality, scoring, simhash, token_files, toxicity
 from tickerlens.llm.columns import documents, fold
 from tickerlens.session import scratch_folder
 
@@ -92,3 +92,10 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = pages.extract(spark.read.parquet(f"{sf_dir}/pages.parquet"))
     return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model scores of every document; one fifth of the documents is held out from learning."""
+    docs = documents(spark, sf_dir)
+    found = scoring.score(docs, fold("doc_id", 5) != 1)
+    return found.withColumn("held_out", fold("doc_id", 5) == 1)
