@@ -56,3 +56,12 @@ def test_positions_hold_across_many_partitions(spark):
 
     got = [(r.k, r.position) for r in number_rows(df, [F.col("k").desc()]).collect()]
     assert got == [(4999 - i, i + 1) for i in range(5000)]
+
+
+def test_numbering_many_rows_leaves_no_gaps(spark):
+    from tickerlens.operators.ordering import global_positions
+
+    rows = spark.range(90_000).select(F.concat(F.lit("T"), F.sha2(F.col("id").cast("string"), 256)).alias("ticker"))
+    numbered = global_positions(rows, [F.col("ticker").asc()])
+    found = numbered.agg(F.count("*").alias("n"), F.countDistinct("position").alias("k"), F.min("position").alias("a"), F.max("position").alias("b"))
+    assert tuple(found.first()) == (90_000, 90_000, 1, 90_000)

@@ -10,7 +10,7 @@ settling the whole input at once.
 Layout under the target location::
 
     steps/step=<n>/year=<y>/   settled rows of year y as of step n
-    progress/step=<n>/         one row: the step's finished days and rewritten years
+    progress/step=<n>/         one row: the step's finished days with their row counts, and rewritten years
     rejected/step=<n>/         rows without a date, kept aside
 
 A step rewrites only the years its batch touches, so the cost of a step
@@ -25,34 +25,28 @@ from __future__ import annotations
 
 from datetime import datetime, time, timedelta, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.functions.columns import utc_date
 from tickerlens.operators.settle import SETTLED_COLUMNS, settle_quotes
+from tickerlens.session import parquet_or_none
 
-ROWS_PER_STEP = 50_000_000
-PROGRESS_SCHEMA = "days array<date>, years array<int>"
-
-
-def _read_or_none(spark: SparkSession, path: str, **options) -> DataFrame | None:
-    try:
-        return spark.read.options(**options).parquet(path)
-    except AnalysisException:
-        return None
+DAYS_PER_STEP = 365
+PROGRESS_SCHEMA = "days array<struct<day:date,rows:bigint>>, years array<int>"
 
 
 def read_progress(spark: SparkSession, target: str) -> DataFrame | None:
-    return _read_or_none(spark, f"{target}/progress")
+    return parquet_or_none(spark, f"{target}/progress")
 
 
-def finished_days(spark: SparkSession, target: str) -> set:
+def finished_days(spark: SparkSession, target: str) -> dict:
+    """Merged load days, each with the number of rows it had (calendar-sized)."""
     progress = read_progress(spark, target)
     if progress is None:
-        return set()
-    days = progress.select(F.explode("days").alias("day")).distinct()
-    return {r.day for r in days.collect()}
+        return {}
+    days = progress.select(F.explode("days").alias("done")).groupBy("done.day").agg(F.max("done.rows").alias("rows"))
+    return {r.day: r.rows for r in days.collect()}
 
 
 def _latest_pieces(spark: SparkSession, target: str, years=None) -> dict[int, int]:
@@ -127,42 +121,26 @@ def plan_days(quotes: DataFrame) -> list:
     )
 
 
-def group_steps(days: list, rows_per_step: int, days_per_step: int | None = None) -> list[list]:
-    """Consecutive pending days grouped so a step holds at most ``rows_per_step`` rows
-    (a single larger day forms its own step) and, if given, at most ``days_per_step`` days."""
-    steps, current, size = [], [], 0
-    for d in days:
-        full_days = days_per_step is not None and len(current) >= days_per_step
-        if current and (size + d.rows > rows_per_step or full_days):
-            steps.append(current)
-            current, size = [], 0
-        current.append(d)
-        size += d.rows
-    if current:
-        steps.append(current)
-    return steps
-
-
 def merge_quote_batches(
     quotes: DataFrame,
     target: str,
-    rows_per_step: int = ROWS_PER_STEP,
-    days_per_step: int | None = None,
+    days_per_step: int = DAYS_PER_STEP,
     stop_after_steps: int | None = None,
 ) -> DataFrame | None:
-    """Merges every not-yet-finished load day of ``quotes`` into ``target``; returns the table.
+    """Merges every new or grown load day of ``quotes`` into ``target``; returns the table.
 
-    Steps are sized by rows, so one step's shuffle stays bounded however the
-    load is spread over days. ``stop_after_steps`` ends the run early, as a
+    A step takes ``days_per_step`` load days. A day that has more rows than
+    when it was merged is merged again, which changes nothing for its old rows.
+    ``stop_after_steps`` ends the run early, as a
     stopped job would; calling again resumes from the progress rows.
     """
     spark = quotes.sparkSession
     done = finished_days(spark, target)
     planned = plan_days(quotes)
-    pending = [d for d in planned if d.day not in done]
+    pending = [d for d in planned if d.rows > done.get(d.day, 0)]
     step = _last_step(spark, target)
     latest = _latest_pieces(spark, target)
-    for steps_run, group in enumerate(group_steps(pending, rows_per_step, days_per_step)):
+    for steps_run, group in enumerate(pending[k : k + days_per_step] for k in range(0, len(pending), days_per_step)):
         if stop_after_steps is not None and steps_run >= stop_after_steps:
             break
         step += 1
@@ -183,7 +161,7 @@ def merge_quote_batches(
             merged.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(
                 f"{target}/steps/step={step}"
             )
-        spark.createDataFrame([(days, years)], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        spark.createDataFrame([([(d.day, d.rows) for d in group], years)], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{target}/progress/step={step}"
         )
         latest.update({y: step for y in years})

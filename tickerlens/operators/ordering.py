@@ -5,7 +5,8 @@ Here the rows are range-partitioned by ``orderBy``; each row's position
 inside its partition comes from ``monotonically_increasing_id`` (partition
 index in the upper bits, position in the lower 33), and each partition's
 offset from a running sum over the per-partition counts - a table with one
-row per partition, which is safe to broadcast.
+row per partition, which is safe to broadcast. Rows and counts come from one
+checkpoint of the sorted rows: a second sort could split them differently.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlens.session import checkpoint_root
+
 _LOW_BITS = 33
 
 
@@ -22,7 +25,8 @@ def global_positions(df: DataFrame, order, name: str = "position", start: int =
     ``order`` must be a total order over the rows (ties make positions
     arbitrary among equal rows, as with any sort).
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     ordered = ordered.withColumn("_part", F.shiftright("_mid", _LOW_BITS)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     )

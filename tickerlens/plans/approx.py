@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.operators import calendar as cal
 from tickerlens.operators.companies import known_sectors
-from tickerlens.plans.inputs import cleaned_companies, market_bounds, settled_quotes
+from tickerlens.plans.inputs import cleaned_companies, market_bounds, settled_edges
 from tickerlens.sources.tables import read_quotes
 
 # Relative standard deviation of the distinct-count sketch (error well inside 5%).
@@ -36,7 +36,7 @@ def approx_active_tickers_by_year(spark: SparkSession, source: str) -> DataFrame
 
 def approx_sector_return_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Approximate quartiles of tickers' yearly returns per sector and year."""
-    returns = cal.market_returns(settled_quotes(spark, source), market_bounds(spark, source, "year"), "year")
+    returns = cal.market_returns(settled_edges(spark, source, "year"), market_bounds(spark, source, "year"), "year")
     with_sector = returns.join(known_sectors(cleaned_companies(spark, source)), "ticker")
     q = F.percentile_approx("pct", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (

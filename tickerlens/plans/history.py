@@ -13,7 +13,7 @@ from tickerlens.functions.columns import epoch_seconds, iso_date, iso_weekday
 from tickerlens.operators import calendar as cal
 from tickerlens.operators import drawdowns
 from tickerlens.operators import summary
-from tickerlens.plans.inputs import delivered_quotes, market_bounds, settled_quotes
+from tickerlens.plans.inputs import delivered_quotes, market_bounds, settled_edges, settled_quotes
 from tickerlens.operators.similarity import monthly_returns
 
 
@@ -77,21 +77,21 @@ def trading_calendar(spark: SparkSession, source: str) -> DataFrame:
 
 def boundary_quotes(spark: SparkSession, source: str) -> DataFrame:
     """Settled quotes dated on their year's first or last trading date."""
-    return cal.boundary_quotes(settled_quotes(spark, source), market_bounds(spark, source, "year")).select(
+    return cal.boundary_quotes(settled_edges(spark, source, "year"), market_bounds(spark, source, "year")).select(
         "ticker", "date", "year", "edge", "close", "volume"
     )
 
 
 def ticker_yearly_returns(spark: SparkSession, source: str) -> DataFrame:
     """Each ticker's return over each year between the market's first and last trading dates."""
-    return cal.market_returns(settled_quotes(spark, source), market_bounds(spark, source, "year"), "year").select(
+    return cal.market_returns(settled_edges(spark, source, "year"), market_bounds(spark, source, "year"), "year").select(
         "ticker", "year", "start_close", "end_close", "pct"
     )
 
 
 def ticker_monthly_returns(spark: SparkSession, source: str) -> DataFrame:
     """Each ticker's return within each month between the market's month bounds."""
-    return monthly_returns(settled_quotes(spark, source), market_bounds(spark, source, "month"), "market")
+    return monthly_returns(settled_edges(spark, source, "month"), market_bounds(spark, source, "month"), "market")
 
 
 def ticker_yearly_returns_own(spark: SparkSession, source: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlens.operators import calendar as cal
 from tickerlens.operators.companies import clean_companies
@@ -28,6 +29,18 @@ def delivered_quotes(spark: SparkSession, source: str, years: tuple[int, int] |
     return cal.filter_years(quotes, *years) if years is not None else quotes
 
 
+def settled_edges(spark: SparkSession, source: str, period: str = "year", years=None) -> DataFrame:
+    """Settled quotes of the first and last trading date of every year or month.
+
+    Settling works per (ticker, date), so the other dates are dropped before
+    it: a year shuffles two trading days instead of about 250.
+    """
+    quotes = delivered_quotes(spark, source, years)
+    bounds = cal.period_bounds(quotes, period)
+    edges = bounds.select(F.explode(F.array("first_date", "last_date")).alias("date")).distinct()
+    return settle_quotes(quotes.join(F.broadcast(edges), "date", "left_semi"))
+
+
 def cleaned_companies(spark: SparkSession, source: str, missing_votes: bool = True) -> DataFrame:
     return clean_companies(read_listings(spark, source), missing_votes)
 

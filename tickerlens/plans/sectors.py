@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerlens.operators import calendar as cal
 from tickerlens.operators import sectors as sx
 from tickerlens.operators.companies import known_sectors
-from tickerlens.plans.inputs import cleaned_companies, delivered_quotes, market_bounds, settled_quotes
+from tickerlens.plans.inputs import cleaned_companies, delivered_quotes, market_bounds, settled_edges, settled_quotes
 
 REPORT_YEARS = (2009, 2018)
 
@@ -115,7 +115,7 @@ def top_volume_tickers(spark: SparkSession, source: str) -> DataFrame:
 
 def top_gainers(spark: SparkSession, source: str) -> DataFrame:
     """Per sector and year over all years: the ticker with the greatest yearly return."""
-    returns = cal.market_returns(settled_quotes(spark, source), market_bounds(spark, source, "year"), "year")
+    returns = cal.market_returns(settled_edges(spark, source, "year"), market_bounds(spark, source, "year"), "year")
     sectors = known_sectors(cleaned_companies(spark, source))
     return sx.top_gainers(returns.join(sectors, "ticker"))
 

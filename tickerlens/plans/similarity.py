@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.operators import similarity as sim
 from tickerlens.operators.graph import connected_components
-from tickerlens.plans.inputs import market_bounds, settled_quotes
+from tickerlens.plans.inputs import market_bounds, settled_edges, settled_quotes
 from tickerlens.session import checkpoint_root
 
 YEAR = 2017
@@ -23,7 +23,10 @@ def _vectors(spark: SparkSession, source: str, year: int, calendar: str = "marke
     year's quotes are scanned and settled once and the lineage is cut there.
     """
     checkpoint_root(spark)
-    settled = settled_quotes(spark, source, (year, year))
+    if calendar == "market":
+        settled = settled_edges(spark, source, "month", (year, year))
+    else:
+        settled = settled_quotes(spark, source, (year, year))
     bounds = market_bounds(spark, source, "month", (year, year))
     return sim.return_vectors(sim.monthly_returns(settled, bounds, calendar)).checkpoint()
 

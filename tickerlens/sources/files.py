@@ -39,15 +39,17 @@ def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
     """Daily prices from 8-column CSV files (local, HDFS or object store) as typed quotes.
 
     Rows without a ticker or a valid date are dropped; other unreadable values
-    become null. ``loaded_at`` is not part of the file and is left null.
+    become null. A row's ``loaded_at`` is the time its file was last modified,
+    so settling prefers newer files.
     """
-    raw = drop_header_rows(_csv(spark, path, PRICE_TEXT_SCHEMA).withColumn("ticker", F.trim("ticker")))
+    loaded = _csv(spark, path, PRICE_TEXT_SCHEMA).select("*", F.col("_metadata.file_modification_time").alias("loaded_at"))
+    raw = drop_header_rows(loaded.withColumn("ticker", F.trim("ticker")))
     typed = raw.select(
         "ticker",
         *[parse_double(missing_to_null(F.trim(c), MISSING_TOKENS)).alias(c) for c in ("open", "close", "adj_close", "low", "high")],
         parse_long(missing_to_null(F.trim("volume"), MISSING_TOKENS)).alias("volume"),
         parse_iso_date(F.trim("date")).alias("date"),
-        F.lit(None).cast("timestamp").alias("loaded_at"),
+        "loaded_at",
     )
     return typed.where(F.col("ticker").isNotNull() & (F.col("ticker") != "") & F.col("date").isNotNull())
 

@@ -30,7 +30,8 @@ def write_companies_csv(indexed: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "nan")
-        .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
