@@ -28,13 +28,13 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm.columns import text_function
+from tickerlens.llm.columns import emptied_after_tasks, text_function
 
 #: The split pattern of byte-level BPE vocabularies.
 PIECES = regex.compile(r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Entries a lookup table may hold before it starts anew; bounds a worker's memory.
-TABLE_ENTRIES = 500_000
+TABLE_ENTRIES = 300_000
 
 
 class _Spaced(Exception):
@@ -54,6 +54,15 @@ class _Table(dict):
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        emptied_after_tasks(self)
+
+    __hash__ = object.__hash__
+
+    def __eq__(self, other):
+        return self is other
+
+    def forget(self) -> None:
+        self.clear()
 
     def __missing__(self, key):
         if len(self) >= TABLE_ENTRIES:

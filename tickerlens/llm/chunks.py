@@ -1,4 +1,4 @@
-"""Sums over the chunks of texts, with each distinct chunk measured once per worker."""
+"""Sums over the chunks of texts, with each distinct chunk measured once per task."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from itertools import chain
 
 import numpy as np
 
-#: Chunks a worker remembers before it starts anew.
-TABLE_ENTRIES = 700_000
+from tickerlens.llm.columns import emptied_after_tasks
+
+#: Chunks a task remembers before it starts anew.
+TABLE_ENTRIES = 400_000
 
 
 class ChunkSums:
@@ -21,9 +23,10 @@ class ChunkSums:
 
     def __init__(self, width: int, measure: Callable[[list[str]], np.ndarray]):
         self.width, self.measure = width, measure
-        self._forget()
+        emptied_after_tasks(self)
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.rows: dict[str, int] = {}
         self.known = np.zeros((0, self.width), np.float32)
 
@@ -32,14 +35,15 @@ class ChunkSums:
 
     def __setstate__(self, state):
         self.__dict__.update(state)
-        self._forget()
+        emptied_after_tasks(self)
+        self.forget()
 
     def totals(self, texts: list) -> np.ndarray:
         """One row of sums per text; null texts count as empty."""
         split = [(t or "").lower().split() for t in texts]
         new = set(chain.from_iterable(split)).difference(self.rows)
         if len(self.rows) + len(new) > TABLE_ENTRIES:
-            self._forget()
+            self.forget()
             new = set(chain.from_iterable(split))
         if new:
             first, last = len(self.rows), len(self.rows) + len(new)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -10,6 +11,35 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 512
 
+_TABLES: weakref.WeakSet = weakref.WeakSet()
+
+
+def emptied_after_tasks(table):
+    """Register an object whose ``forget()`` frees its memory once a task ends.
+
+    Python workers outlive tasks, so what one task looked up would otherwise
+    stay beside the tables of the next stage.
+    """
+    _TABLES.add(table)
+    return table
+
+
+def forget_tables() -> None:
+    for table in list(_TABLES):
+        table.forget()
+
+
+def per_task(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` over a task's batches, with lookup tables emptied at its end."""
+
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from work(batches)
+        finally:
+            forget_tables()
+
+    return run
+
 
 def text_function(work: Callable[[list], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that hands ``work`` the values of at most 512 rows at a time.
@@ -20,11 +50,14 @@ def text_function(work: Callable[[list], pa.Array], returns: str) -> Callable[..
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            if len(batch) == 0:
-                yield work([])
-            for start in range(0, len(batch), ROWS_PER_SLICE):
-                yield work(batch.slice(start, ROWS_PER_SLICE).to_pylist())
+        try:
+            for batch in batches:
+                if len(batch) == 0:
+                    yield work([])
+                for start in range(0, len(batch), ROWS_PER_SLICE):
+                    yield work(batch.slice(start, ROWS_PER_SLICE).to_pylist())
+        finally:
+            forget_tables()
 
     return F.arrow_udf(run, returns)
 

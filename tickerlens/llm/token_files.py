@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickerlens.llm.columns import ROWS_PER_SLICE
+from tickerlens.llm.columns import ROWS_PER_SLICE, emptied_after_tasks, per_task
 from tickerlens.llm.huffman import SEGMENT, Codebook, code_lengths
 
 #: Entries of the table of known chunks before it starts anew; bounds a worker's memory.
-TABLE_ENTRIES = 700_000
+TABLE_ENTRIES = 400_000
 
 
 class ChunkEncoder:
@@ -44,6 +44,10 @@ class ChunkEncoder:
         self.added = [t.content for t in added.values()]
         self.mark = max(added, default=None)
         self.known: dict[str, bytes] = {}
+        emptied_after_tasks(self)
+
+    def forget(self) -> None:
+        self.known.clear()
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks in one call, told apart by an added token between them."""
@@ -116,7 +120,7 @@ def id_counts(docs: DataFrame, vocabulary, end_id: int) -> np.ndarray:
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], names=["id", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counted = docs.select("text").mapInArrow(per_task(count), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     ids, n = counted["id"].to_numpy(), counted["n"].to_numpy()
     counts = np.zeros(max([end_id + 1, *(ids + 1)]), np.int64)
     counts[ids] = n
@@ -152,7 +156,7 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, end_id: int, path:
             )
 
     coded = docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, bits binary, checkpoints binary"
+        per_task(encode), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, bits binary, checkpoints binary"
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
