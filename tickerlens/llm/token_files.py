@@ -30,6 +30,7 @@ from tickerlens.llm.huffman import SEGMENT, Codebook, code_lengths
 
 #: Entries of the table of known chunks before it starts anew; bounds a worker's memory.
 TABLE_ENTRIES = 400_000
+CHUNKS_PER_CALL = 128
 
 
 class ChunkEncoder:
@@ -50,19 +51,23 @@ class ChunkEncoder:
         self.known.clear()
 
     def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks in one call, told apart by an added token between them."""
+        """Encode new chunks in groups, told apart by an added token between them.
+
+        The tokenizer's time for a text grows faster than its length, so groups are small.
+        """
         plain = [c for c in chunks if not any(a in c for a in self.added)] if self.mark is not None else []
-        if plain:
-            joined = added_text(self.tokenizer, self.mark).join(plain)
-            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.uint16 if self.size <= 1 << 16 else np.uint32)
+        between = added_text(self.tokenizer, self.mark) if plain else ""
+        groups = [plain[k : k + CHUNKS_PER_CALL] for k in range(0, len(plain), CHUNKS_PER_CALL)]
+        encoded = self.tokenizer.encode_batch_fast([between.join(g) for g in groups], add_special_tokens=False)
+        for group, encoding in zip(groups, encoded, strict=True):
+            ids = np.array(encoding.ids, np.uint32)
             ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
-            data, width, start = ids.astype(np.uint32).tobytes(), 4, 0
-            for chunk, end in zip(plain, ends, strict=True):
-                self.known[chunk] = data[start * width : end * width]
+            data, start = ids.tobytes(), 0
+            for chunk, end in zip(group, ends, strict=True):
+                self.known[chunk] = data[start * 4 : end * 4]
                 start = end + 1
         for chunk in set(chunks).difference(plain):
-            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-            self.known[chunk] = np.array(ids, np.uint32).tobytes()
+            self.known[chunk] = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def chunks(self, texts: list) -> list[list[str]]:
         """The texts split at spaces, with every chunk known."""
