@@ -3,11 +3,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tickerlens.llm.huffman import Codebook, SEGMENT, code_lengths
-from tickerlens.llm.token_files import read_token_files, write_token_files
+from tickerlens.llm.token_files import encoder, read_token_files, write_token_files
 
 
 def plain_huffman_cost(counts):
@@ -57,3 +58,17 @@ def test_empty_table(spark, workdir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(spark.createDataFrame([], "doc_id bigint, text string"), path, 1, f"{workdir}/tokens")
     assert read_token_files(spark, f"{workdir}/tokens").count() == 0
+
+
+def test_odd_characters_are_encoded_as_the_library_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    reference = Tokenizer.from_str(vocabulary)
+    # Made up for the test: letters that change in lower case or composed form, zero bytes, added tokens, rare spaces.
+    texts = [
+        "İstanbul. İ. x", "क़. क़ल!", "a\0b \0 c", "it's IT'S 's. don't!", "é. ́. x̸=",
+        "ΟΔΟΣ. ß. ẞ. ﬁn.", "foo<|endoftext|>. <|startoftext|>", "𞤀. 𞤀𞤁!", "\x1ca\x1db \x85 　日本。語.", "a\r\n\nb\t. 1a. ⅷa.", "", None,
+    ]
+    found = encoder(vocabulary).encode(pa.array(texts), 1).to_pylist()
+    for text, ids in zip(texts, found, strict=True):
+        assert list(memoryview(ids).cast("I")) == reference.encode(text or "", add_special_tokens=False).ids + [1]

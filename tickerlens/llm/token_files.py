@@ -14,78 +14,112 @@ Code lengths come from the counts of all ids in all documents.
 from __future__ import annotations
 
 import functools
-import zlib
-from collections import Counter
+import json
+import string
+import unicodedata
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickerlens.llm.columns import ROWS_PER_SLICE, emptied_after_tasks, per_task
 from tickerlens.llm.huffman import SEGMENT, Codebook, code_lengths
+from tickerlens.session import scratch_folder
 
-#: Entries of the table of known chunks before it starts anew; bounds a worker's memory.
-TABLE_ENTRIES = 400_000
+#: Entries of the table of known chunks before it starts anew; with one batch of texts this bounds a worker's memory.
+TABLE_ENTRIES = 800_000
 CHUNKS_PER_CALL = 128
+#: Stands between chunks that are encoded in one call. No other character has a zero byte.
+MARK = "\0"
+
+
+def is_word(text: str) -> bool:
+    """Whether ``text`` has only letters, and still does in lower case and composed form."""
+    if text.isascii():
+        return text.isalpha()
+    return unicodedata.normalize("NFC", text).lower().isalpha() and max(text) < "\U00010000"
 
 
 class ChunkEncoder:
-    """Encodes texts with a vocabulary whose tokens never span a space, one distinct chunk at a time."""
+    """Encodes texts one distinct chunk at a time.
+
+    It fits byte-level vocabularies that mark the ends of words, drop white
+    space and keep letters apart from punctuation.
+    """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        added = self.tokenizer.get_added_tokens_decoder()
-        self.added = [t.content for t in added.values()]
-        self.mark = max(added, default=None)
+        suffix = json.loads(vocabulary)["model"]["end_of_word_suffix"]
+        mark = self._ids(MARK)
+        if not suffix or len(mark) != 1:
+            raise ValueError("the vocabulary doesn't mark the ends of words, or has no token for a zero byte")
+        self.mark = mark[0]
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(with_added_tokens=True), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
         emptied_after_tasks(self)
 
     def forget(self) -> None:
         self.known.clear()
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks in groups, told apart by an added token between them.
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _encode(self, chunks: list[str], words: bool) -> None:
+        """Encode chunks in groups; ids are told apart by the ends of words, or else by marks.
 
         The tokenizer's time for a text grows faster than its length, so groups are small.
         """
-        plain = [c for c in chunks if not any(a in c for a in self.added)] if self.mark is not None else []
-        between = added_text(self.tokenizer, self.mark) if plain else ""
-        groups = [plain[k : k + CHUNKS_PER_CALL] for k in range(0, len(plain), CHUNKS_PER_CALL)]
+        between, gap = (" ", 0) if words else (f" {MARK} ", 4)
+        groups = [chunks[k : k + CHUNKS_PER_CALL] for k in range(0, len(chunks), CHUNKS_PER_CALL)]
         encoded = self.tokenizer.encode_batch_fast([between.join(g) for g in groups], add_special_tokens=False)
         for group, encoding in zip(groups, encoded, strict=True):
             ids = np.array(encoding.ids, np.uint32)
-            ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
-            data, start = ids.tobytes(), 0
-            for chunk, end in zip(group, ends, strict=True):
-                self.known[chunk] = data[start * 4 : end * 4]
-                start = end + 1
-        for chunk in set(chunks).difference(plain):
-            self.known[chunk] = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def chunks(self, texts: list) -> list[list[str]]:
-        """The texts split at spaces, with every chunk known."""
-        split = [(t or "").split(" ") for t in texts]
-        new = set(chain.from_iterable(split)).difference(self.known)
-        if len(self.known) + len(new) > TABLE_ENTRIES:
-            self.known.clear()
-            new = set(chain.from_iterable(split))
-        self._learn(list(new))
-        return split
-
-    def encode(self, texts: list) -> list[np.ndarray]:
-        known = self.known
-        return [np.frombuffer(b"".join(map(known.__getitem__, c)), np.uint32) for c in self.chunks(texts)]
+            cuts = np.flatnonzero(self.ends_word[ids])[:-1] + 1 if words else np.flatnonzero(ids == self.mark)
+            if len(cuts) == len(group) - 1:
+                data, ends = ids.tobytes(), (cuts * 4).tolist()
+                spans = map(slice, [0, *(e + gap for e in ends)], [*ends, len(data)])
+                self.known.update(zip(group, map(data.__getitem__, spans), strict=True))
+            else:  # a chunk holds marks itself
+                self.known.update((chunk, self._ids(chunk).tobytes()) for chunk in group)
 
-
-def added_text(tokenizer: Tokenizer, token: int) -> str:
-    return tokenizer.get_added_tokens_decoder()[token].content
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode new chunks; punctuation after a word is encoded by itself."""
+        known, words, others, ended = self.known, set(), set(), []
+        for chunk in chunks:
+            if chunk not in known:
+                word = chunk.rstrip(string.punctuation)
+                if is_word(word):
+                    words.add(word)
+                    if len(word) < len(chunk):
+                        others.add(chunk[len(word) :])
+                        ended.append((chunk, word))
+                else:
+                    others.add(chunk)
+        self._encode([w for w in words if w not in known], words=True)
+        self._encode([c for c in others if c not in known], words=False)
+        for chunk, word in ended:
+            known[chunk] = known[word] + known[chunk[len(word) :]]
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """The ids of each text and ``end_id``, as little-endian unsigned 32-bit integers; null texts count as empty."""
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        chunks = split.flatten().dictionary_encode()
+        distinct = chunks.dictionary.to_pylist()
+        if len(self.known) > TABLE_ENTRIES:
+            self.known.clear()
+        self._learn(distinct)
+        pieces = pa.array([self.known[c] for c in distinct], pa.binary()).take(chunks.indices)
+        _, starts, ids = pieces.buffers()
+        bounds = np.frombuffer(starts, np.int32)[split.offsets.to_numpy()]
+        joined = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), ids])
+        return pc.binary_join_element_wise(joined, np.array([end_id], "<u4").tobytes(), b"")
 
 
 @functools.lru_cache(maxsize=2)
@@ -104,30 +138,33 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, ROWS_PER_SLICE)
 
 
-def id_counts(docs: DataFrame, vocabulary, end_id: int) -> np.ndarray:
-    """How often each token id occurs in all documents, the end id of each included.
+def encoded(docs: DataFrame, vocabulary, end_id: int) -> DataFrame:
+    """(doc_id, ids) of every document, the end id included."""
 
-    Tasks count distinct chunks first and expand each once; they emit at most
-    one row per id of the vocabulary.
-    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = encoder(vocabulary.value)
+        for part in _texts(batches):
+            yield pa.RecordBatch.from_arrays([part.column(0), model.encode(part.column(1), end_id)], names=["doc_id", "ids"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(per_task(encode), f"doc_id {kind}, ids binary")
+
+
+def id_counts(texts: DataFrame) -> np.ndarray:
+    """How often each token id occurs in ``texts`` (ids). Tasks emit at most one row per id of the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = encoder(vocabulary.value)
-        totals = np.zeros(max(model.size, end_id + 1), np.int64)
+        totals = np.zeros(0, np.int64)
         for part in _texts(batches):
-            chunks = Counter(chain.from_iterable(model.chunks(part.column(0).to_pylist())))
-            pieces = [model.known[c] for c in chunks]
-            sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
-            times = np.repeat(np.fromiter(chunks.values(), np.int64, len(pieces)), sizes)
-            ids = np.frombuffer(b"".join(pieces), np.uint32)
-            totals += np.bincount(ids, weights=times, minlength=len(totals)).astype(np.int64)
-            totals[end_id] += part.num_rows
+            found = np.bincount(np.frombuffer(b"".join(part.column(0).to_pylist()), "<u4"), minlength=len(totals))
+            found[: len(totals)] += totals
+            totals = found
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], names=["id", "n"])
 
-    counted = docs.select("text").mapInArrow(per_task(count), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counted = texts.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     ids, n = counted["id"].to_numpy(), counted["n"].to_numpy()
-    counts = np.zeros(max([end_id + 1, *(ids + 1)]), np.int64)
+    counts = np.zeros(ids.max(initial=-1) + 1, np.int64)
     counts[ids] = n
     return counts
 
@@ -136,47 +173,43 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, end_id: int, path:
     """Write the ids of every text of ``docs`` (doc_id, text), each followed by ``end_id``, below ``path``.
 
     Null texts count as empty. Rows are ordered by doc_id, null ids first, and
-    rows that share an id by their bits.
+    rows that share an id by their ids. Texts are tokenized once, into a table
+    in the checkpoint folder that the counts and the ordered files are made from.
     """
     spark = docs.sparkSession
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
-    lengths = code_lengths(id_counts(docs, vocabulary, end_id)).tobytes()
+    unordered = scratch_folder(spark, "token-ids")
+    encoded(docs, vocabulary, end_id).write.option("compression", "zstd").parquet(unordered)
+    texts = spark.read.parquet(unordered)
+    lengths = code_lengths(id_counts(texts)).tobytes()
     spark.createDataFrame([(bytearray(lengths),)], "lengths binary").coalesce(1).write.parquet(f"{path}/codebook")
     shared = spark.sparkContext.broadcast(lengths)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, book, end = encoder(vocabulary.value), codebook(shared.value), np.array([end_id], np.uint32)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        book, before = codebook(shared.value), 0
         for part in _texts(batches):
-            texts = [np.concatenate([ids, end]) for ids in model.encode(part.column(1).to_pylist())]
-            coded = [book.encode(ids) for ids in texts]
+            ids = [np.frombuffer(i, "<u4") for i in part.column(1).to_pylist()]
+            coded = [book.encode(i) for i in ids]
+            sizes = np.array([len(i) for i in ids], np.int64)
+            starts = before + np.cumsum(sizes) - sizes
+            before += int(sizes.sum())
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column(0),
-                    pa.array([len(ids) for ids in texts], pa.int64()),
+                    pa.array(sizes),
                     pa.array([bits for bits, _ in coded], pa.binary()),
                     pa.array([offsets.astype("<u4").tobytes() for _, offsets in coded], pa.binary()),
+                    pa.array(starts),
                 ],
-                names=["doc_id", "n_tokens", "bits", "checkpoints"],
+                names=["doc_id", "n_tokens", "bits", "checkpoints", "start"],
             )
 
-    coded = docs.select("doc_id", "text").mapInArrow(
-        per_task(encode), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, bits binary, checkpoints binary"
-    )
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
-        for batch in batches:
-            sizes = batch.column("n_tokens").to_numpy()
-            starts = before + np.cumsum(sizes) - sizes
-            before += int(sizes.sum())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(starts, pa.int64())], names=[*batch.schema.names, "start"])
-
-    order = ["doc_id", F.xxhash64("bits"), "bits"]
+    kind = texts.schema["doc_id"].dataType.simpleString()
     (
-        coded.repartitionByRange("doc_id", F.xxhash64("bits"))
-        .sortWithinPartitions(*order)
-        .mapInArrow(place, f"{coded.schema.simpleString()[7:-1].replace(':', ' ')}, start bigint")
+        texts.repartitionByRange("doc_id", F.xxhash64("ids"))
+        .sortWithinPartitions("doc_id", F.xxhash64("ids"), "ids")
+        .mapInArrow(place, f"doc_id {kind}, n_tokens bigint, bits binary, checkpoints binary, start bigint")
         .withColumn("shard", F.spark_partition_id())
         .write.option("compression", "none")
         .parquet(f"{path}/documents")
