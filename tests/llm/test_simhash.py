@@ -23,7 +23,7 @@ def components(prints):
 
     for a in prints:
         for b in prints:
-            if a < b and (a ^ b).bit_count() <= 2:
+            if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 2:
                 root[max(find(a), find(b))] = min(find(a), find(b))
     return {p: find(p) for p in prints}
 
@@ -35,8 +35,12 @@ def test_fingerprint_equals_bit_by_bit_count():
 
 def test_links_connect_exactly_the_near_fingerprints(spark):
     rng = random.Random(3)
-    seeds = [rng.getrandbits(63) for _ in range(30)]
-    prints = {s ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) for s in seeds for _ in range(12)} | set(seeds)
+    seeds = [rng.getrandbits(64) for _ in range(30)]
+    prints = {s ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for s in seeds for _ in range(12)} | set(seeds)
+    alone = [rng.getrandbits(64) for _ in range(10)]
+    for s in alone:  # one near fingerprint over the sign bit, and one that differs in the whole top byte
+        prints |= {s, s ^ (1 << 63 | 1), s ^ 0xFF << 56}
+    prints = {p - (1 << 64) if p >> 63 else p for p in prints}
     found = component_labels(near_links(spark.createDataFrame([(p,) for p in prints], "fingerprint bigint")))
     labels = {r.vertex: r.label for r in found.collect()}
     assert {p: labels.get(p, p) for p in prints} == components(sorted(prints))

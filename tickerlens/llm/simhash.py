@@ -71,7 +71,8 @@ def _forest(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             member = reached.pop()
-            near = np.bitwise_count(left ^ member) <= max_bits
+            # Counted as unsigned: of a negative number bitwise_count takes the magnitude's bits.
+            near = np.bitwise_count((left ^ member).view(np.uint64)) <= max_bits
             if near.any():
                 links += [(int(member), int(other)) for other in left[near]]
                 reached += list(left[near])
