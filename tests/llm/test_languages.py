@@ -39,6 +39,20 @@ def test_languages_of_unseen_texts_and_odd_rows(spark):
     assert sorted((r.doc_id is None, r.doc_id) for r in kept.collect()) == [*((False, u[0]) for u in unseen), (True, None)]
 
 
+@pytest.mark.parametrize(("known", "mislabelled"), [(["aa", "bb", "cc"], 5), (["aa"], 0)])
+def test_unknown_languages_are_rejected_despite_wrong_labels_or_a_single_language(spark, known, mislabelled):
+    rng = random.Random(4)
+    rows = [(k, text_in(rng, lang, 60), lang) for k, lang in enumerate(known * 100)]
+    # Made-up wrong labels.
+    rows += [(1000 + k, text_in(rng, "bb", 60), "aa") for k in range(mislabelled)]
+    models = fit(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert all(math.isfinite(limit) for limit in models.rejected_above)
+    # Made-up text in no known language.
+    assert models.predict(["qwx zzyx wqqz xzwy " * 20])[0]["rejected"]
+    own = [p["rejected"] for p in models.predict([text_in(rng, lang, 50) for lang in known * 100])]
+    assert sum(own) <= 0.02 * len(own)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id bigint, text string, lang string")
     models = fit(docs)

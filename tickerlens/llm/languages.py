@@ -36,6 +36,8 @@ UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 600
 #: Characters of average text added to each text before it may be rejected, so that short texts need more proof.
 PRIOR_CHARACTERS = 60
+#: Nats per character of a language's costliest own texts, as a multiple of their median.
+OWN_RANGE = 1.3
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -205,7 +207,12 @@ def fit(labelled: DataFrame) -> LanguageModels:
 
 
 def _calibrate(models: LanguageModels, sample: DataFrame) -> None:
-    """Set each language's limit halfway between its own texts' nats per character and those of other languages."""
+    """Set each language's limit halfway between its own texts' nats per character and those of other languages.
+
+    The highest cost of own texts is taken as a multiple of their median, which
+    a few texts with a wrong label don't move. It is the limit itself where other
+    languages cost no more, or none is known.
+    """
     shared = sample.sparkSession.sparkContext.broadcast(models)
 
     def each(texts: list) -> pa.Array:
@@ -216,14 +223,14 @@ def _calibrate(models: LanguageModels, sample: DataFrame) -> None:
     names = F.array(*map(F.lit, models.languages)) if models.languages else F.array(F.lit(""))
     own = names[F.col("model")] == F.col("lang")
     limits = scored.groupBy("model").agg(
-        F.percentile_approx(F.when(own, F.col("nats")), [0.5, 0.995]).alias("own"),
+        F.percentile_approx(F.when(own, F.col("nats")), 0.5).alias("own"),
         F.percentile_approx(F.when(~own, F.col("nats")), 0.05).alias("other"),
     )
     for row in limits.collect():
-        if row.own:
-            models.usual[row.model] = row.own[0]
-            if row.other is not None and row.other > row.own[1]:
-                models.rejected_above[row.model] = (row.own[1] + row.other) / 2
+        if row.own is not None:
+            models.usual[row.model] = row.own
+            highest = OWN_RANGE * row.own
+            models.rejected_above[row.model] = (highest + max(highest, row.other or 0.0)) / 2
 
 
 def predicted(docs: DataFrame, text: str, models: LanguageModels) -> Column:
