@@ -41,3 +41,11 @@ def test_what_a_site_repeats_is_removed_and_copies_stay(spark):
     assert all(by_id[k] == t for k, t in enumerate(texts))
     assert by_id[100] == f"{texts[0]} Welcome to our site See all offers" and by_id[None] == ""
     assert extract(pages.limit(0)).count() == 0
+
+
+def test_small_sites_lose_what_they_repeat_too(spark):
+    page = "<div class=x>{}</div><div class=top>Welcome to our site</div>"
+    rows = [(10 * n + k, f"http://site{n}.org/{k}", page.format(f"text {k} of {n}")) for n in range(2, 10) for k in range(n)]
+    found = extract(spark.createDataFrame([*rows, (1, "http://one.org", page.format("x"))], "page_id int, url string, html string"))
+    texts = {r.page_id: r.text for r in found.collect()}
+    assert texts == {10 * n + k: f"text {k} of {n}" for n in range(2, 10) for k in range(n)} | {1: "x Welcome to our site"}

@@ -46,8 +46,9 @@ ASIDE_NAMES = set(
 )
 ARTICLE_TAGS = {"article", "main"}
 
-LEAST_PAGES = 10
 LEAST_IMPORTANCE = 0.3
+#: Pages of full importance added to those that have an element: the fewer pages, the less certain that it is noise.
+PRIOR_PAGES = 0.5
 
 
 @dataclass
@@ -167,7 +168,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
         variants.groupBy("host", "path", "kind")
         .agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.ln("n")).alias("repeats"))
         .groupBy("host", "path")
-        .agg(F.max("pages").alias("pages"), F.max(entropy).alias("importance"))
+        .agg(F.max("pages").alias("pages"), F.max((F.col("pages") * entropy + PRIOR_PAGES) / (F.col("pages") + PRIOR_PAGES)).alias("importance"))
     )
 
 
@@ -176,8 +177,7 @@ def noise_paths(pages: DataFrame) -> DataFrame:
     tree = style_tree(pages).checkpoint()
     whole = tree.where(~F.substring("path", 2, 10_000).contains("/")).groupBy("host").agg(F.max("importance").alias("whole"))
     return (
-        tree.where(F.col("pages") >= LEAST_PAGES)
-        .join(whole, "host")
+        tree.join(whole, "host")
         .where(F.col("importance") < LEAST_IMPORTANCE * F.col("whole"))
         .groupBy(F.col("host").alias("site"))
         .agg(F.collect_list("path").alias("noise"))
