@@ -15,6 +15,10 @@ from tickerlens.llm.pages import extract, host, main_text
         ("<div id='main-menu'>m</div><div>x &lt;b&gt; y</div><script>var p='<p>no</p>'</script>", "x <b> y"),
         ("<ul><li>one<li>two</ul><form>q</form><!-- <p>gone</p> --><p title='a>b'>z", "one two z"),
         ("<article><header><h1>T</h1></header>a<div class=comments>c</div></article>", "T a"),
+        ("<body class='has-sidebar'><div class='content no-sidebar'>a b<div class=sidebar>s</div></div>", "a b"),
+        ("<article class='post comments-open'>a b<div class='comments-area'>c</div></article>", "a b"),
+        ("<div class='page search'><main>all of the text</main></div><p>x</p>", "all of the text"),
+        ("<main>all of the text</main><div class=related><article>card</article></div>", "all of the text"),
         ("<p><b>left open<br><p>next</b>", "left open next"),
     ],
 )

@@ -19,6 +19,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
@@ -45,19 +46,31 @@ ASIDE_NAMES = set(
     "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_TAGS = {"article", "main"}
+#: Elements that a name alone never marks, and names that tell a page's state instead of what an element is.
+UNMARKED_TAGS = ARTICLE_TAGS | {"html", "body"}
+STATES = re.compile(r"\b(?:no|has|with|without)[-_][a-z]+|\b[a-z]+[-_](?:open|closed|enabled|disabled)\b")
 
 LEAST_IMPORTANCE = 0.3
 #: Pages of full importance added to those that have an element: the fewer pages, the less certain that it is noise.
 PRIOR_PAGES = 0.5
 
 
+@dataclass(eq=False)
+class Mark:
+    """An element whose name says that it is side matter, and whether an article lies in it."""
+
+    article: bool = False
+    characters: int = 0
+
+
 @dataclass
 class Branch:
-    """One element of a page: its path, its child tags and the text parts directly in it or below."""
+    """One element of a page: its path, its child tags and the marks by name of it and the elements around it."""
 
     path: str
     aside: bool
     article: bool
+    marks: tuple[Mark, ...] = ()
     children: list[str] = field(default_factory=list)
 
 
@@ -103,16 +116,41 @@ def parse(html: str | None) -> list[tuple[Branch | None, str]]:
             continue
         names = NAME_PARTS.findall(" ".join(NAMES.findall(token[4])).lower()) if token[4] else []
         in_article = parent.article or tag in ARTICLE_TAGS
-        aside = parent.aside or tag in ASIDE_TAGS and not (tag == "header" and in_article) or not ASIDE_NAMES.isdisjoint(names)
-        stack.append(Branch(f"{parent.path}/{'.'.join([tag, *names])}", aside, in_article))
+        aside = parent.aside or tag in ASIDE_TAGS and not (tag == "header" and in_article)
+        marks = parent.marks
+        if tag in ARTICLE_TAGS:
+            for mark in marks:
+                mark.article = True
+        if tag not in UNMARKED_TAGS and not ASIDE_NAMES.isdisjoint(names):
+            telling = NAME_PARTS.findall(STATES.sub(" ", " ".join(NAMES.findall(token[4])).lower()))
+            if not ASIDE_NAMES.isdisjoint(telling):
+                marks = (*marks, Mark())
+        stack.append(Branch(f"{parent.path}/{'.'.join([tag, *names])}", aside, in_article, marks))
         tags.append(tag)
     text(len(html))
     return parts
 
 
+def _unmarked(parts: list[tuple[Branch, str]]) -> list[tuple[Branch, str]]:
+    """The parts outside marked elements. A mark doesn't count if its element holds an article and more text than is left without it."""
+    marks = dict.fromkeys(chain.from_iterable(b.marks for b, _ in parts))
+    if not marks:
+        return parts
+    for branch, text in parts:
+        for mark in branch.marks:
+            mark.characters += len(text)
+    void: set[Mark] = set()
+    clear = [(b, t) for b, t in parts if not b.marks]
+    for mark in marks:  # outer elements come before those in them
+        if mark.article and mark.characters > sum(len(t) for _, t in clear):
+            void.add(mark)
+            clear = [(b, t) for b, t in parts if void.issuperset(b.marks)]
+    return clear
+
+
 def main_text(html: str | None, noise: set[str]) -> str:
     """Text of the page's article, or of the whole page if it marks none, without side matter and ``noise`` paths."""
-    parts = [(b, t) for b, t in parse(html) if not b.aside]
+    parts = _unmarked([(b, t) for b, t in parse(html) if not b.aside])
     if any(b.article for b, _ in parts):
         parts = [(b, t) for b, t in parts if b.article]
     if noise:
