@@ -49,6 +49,14 @@ def test_search_equals_brute_force_up_to_the_target_recall():
     assert len(got) >= 0.97 * len(wanted) > 50
 
 
+def test_items_that_need_many_repetitions_or_an_exact_search():
+    rng = random.Random(5)
+    long = ItemIndex([(k, " ".join(rng.choices(WORDS, k=400))) for k in range(5)], 0.2, 0.99)
+    assert len(long.repetitions[400]) > 128
+    found = ItemIndex([(1, "alpha beta"), (2, "delta beta")], 0.5, 0.99).search(["some alpha gamma", "nothing"])
+    assert [[(r["item_id"], r["edits"]) for r in rows] for rows in found] == [[(1, 1)], []]
+
+
 ITEMS = [(1, "What is the Capital city of the old northern kingdom?"), (2, None), (3, ""), (1, "What is the Capital city of the old northern kingdom?")]
 
 

@@ -14,6 +14,7 @@ A document holds an item when a window of as many words as the item is at most
 3. Bit sampling. Windows and items that agree at a few random places of the
    embedding are candidates. Independent repetitions raise the recall; their
    number is measured on edited copies of the items until it reaches the target.
+   Where more repetitions stop helping, all windows that passed are candidates.
 4. Each candidate's edit distance is computed exactly.
 
 Words are compared in lower case, without ASCII punctuation. The items are
@@ -34,7 +35,7 @@ from tickerlens.llm.columns import free_name, text_function
 
 ITEMS_PER_BLOCK = 20_000
 SAMPLED_PLACES = 3
-MOST_REPETITIONS = 128
+REPETITIONS_PER_TRIAL = 128
 _SPACES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 FOUND = "array<struct<item_id:bigint,first_word:int,n_words:int,edits:int>>"
@@ -116,7 +117,7 @@ class ItemIndex:
             keys = np.unique(np.concatenate(held))
             self.known[length] = keys, dict(zip(sizes, (np.isin(keys, h) for h in held), strict=True))
         self.repetitions = {n: range(self._needed(n, recall)) for n in self.sizes}
-        self.keys = {n: [self._sorted(k) for k in embedded_keys(rows, self.repetitions[n]).T] for n, rows in self.ids.items()}
+        self.keys = {n: [self._sorted(k) for k in embedded_keys(rows, self.repetitions[n]).T] for n, rows in self.ids.items() if self.repetitions[n]}
 
     @staticmethod
     def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +133,10 @@ class ItemIndex:
         return next(b for b in bounds if b[1] > 0)
 
     def _needed(self, size: int, recall: float) -> int:
-        """Repetitions that find the target share of this size's items after as many edits as are allowed."""
+        """Repetitions that find the target share of this size's items after as many edits as are allowed.
+
+        0 if more of them find no more: every window is then compared with every item of the size.
+        """
         rng, rows, most = np.random.default_rng(size), self.ids[size], self.allowed(size)
         if not most:
             return 1
@@ -148,13 +152,23 @@ class ItemIndex:
                     words[place] = 0
             copies.append(words[:size])
         copies = np.array(copies, np.int64)
-        repetitions = range(MOST_REPETITIONS)
-        same = embedded_keys(originals, repetitions) == embedded_keys(copies, repetitions)
-        found = np.maximum.accumulate(same, axis=1).mean(axis=0)
-        return min(MOST_REPETITIONS, int(np.searchsorted(found, recall)) + 1)
+        found, tried, last = np.zeros((len(copies), 1), bool), 0, 0.0
+        while True:
+            repetitions = range(tried, tried + REPETITIONS_PER_TRIAL)
+            same = embedded_keys(originals, repetitions) == embedded_keys(copies, repetitions)
+            found = np.logical_or.accumulate(same, axis=1) | found[:, -1:]
+            shares = found.mean(axis=0)
+            if shares[-1] >= recall:
+                return tried + int(np.searchsorted(shares, recall)) + 1
+            if shares[-1] == last:
+                return 0
+            last = shares[-1]
+            tried += REPETITIONS_PER_TRIAL
 
     def _candidates(self, windows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Distinct (window, item) rows whose sampled places agree in some repetition."""
+        if not self.repetitions[size]:
+            return np.divmod(np.arange(len(windows) * len(self.ids[size])), len(self.ids[size]))
         found = []
         for own, (keys, order) in zip(embedded_keys(windows, self.repetitions[size]).T, self.keys[size], strict=True):
             low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
