@@ -43,6 +43,23 @@ def test_notices_are_found_intact_and_edited(spark):
     assert [found[len(NOTICES) + k].labels for k in (1, 2)] == ["", ""]
 
 
+def test_short_notices_are_found_edited_and_told_apart(spark):
+    texts = {
+        "Licensed under the CC BY 4.0 license": "cc-by",
+        "see it: Licensed under the CC BY-SA 4.0": "cc-by-sa",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "under the terms of the new GNU Lesser General Public License": "gpl,lgpl",
+        "This Source Code File is subject to the terms of the Mozilla Public License": "mpl",
+        "This is free and unencumbered work released into the public domain": "unlicense",
+        "licensed under the Creative Commons Attribution 4.0 International License": "cc-by",
+        "Released under the BSD License": "",
+        "Licensed under the Mozilla License, Version 2.0": "",
+        "This work is licensed under the GNU Free Documentation License": "",
+    }
+    found = rows_of(spark, list(texts))
+    assert {t: found[k].labels for k, t in enumerate(texts)} == texts
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "MIT License", 5)] * 2 + [(None, "MIT License", 5)], "doc_id int, text string, row int")
     assert sorted((r.doc_id or 0, r.labels, r.n_base) for r in scan(docs).collect()) == [(0, "mit", 1), (1, "mit", 1), (1, "mit", 1)]
