@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import bpe, decontaminate, languages, licenses, pages, quality, scoring, simhash, token_files, toxicity
+from tickerlens.llm import bpe, decontaminate, languages, licenses, minhash, pages, quality, scoring, simhash, token_files, toxicity
 from tickerlens.llm.columns import documents, fold
 from tickerlens.session import scratch_folder
 
@@ -44,6 +44,11 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of documents that share at least 85% of their three-word shingles."""
+    return minhash.near_duplicates(documents(spark, sf_dir), shingle_words=3, percent=85)
+
+
 def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in the token-id files, written and read back, with a checksum of its ids."""
     path = scratch_folder(spark, "token-files")
