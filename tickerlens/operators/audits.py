@@ -21,15 +21,17 @@ QUOTE_COLUMNS = ("ticker", "open", "close", "adj_close", "low", "high", "volume"
 def price_rules():
     """Price rules of the quarantine audit: (code, condition that breaks the rule).
 
-    A comparison with a null operand is null, which breaks nothing.
+    A comparison with a null operand is null, which breaks nothing. A close is
+    outside its range only if both ends of the range are known.
     """
     c = F.col
+    in_range = c("low").isNotNull() & c("high").isNotNull()
     return (
         ("no_date", c("date").isNull()),
         ("no_close", c("close").isNull()),
         ("bad_close", c("close") <= 0),
         ("low_above_high", c("low") > c("high")),
-        ("close_outside", (c("close") < c("low")) | (c("close") > c("high"))),
+        ("close_outside", in_range & ((c("close") < c("low")) | (c("close") > c("high")))),
         ("open_outside", (c("open") < c("low")) | (c("open") > c("high"))),
         ("bad_volume", c("volume") < 0),
         ("bad_adjusted", c("adj_close") <= 0),

@@ -99,16 +99,17 @@ def _leader(measure: str, name: str, value_name: str, when=None):
     return best.alias(f"_{name}"), F.col(f"_{name}.t").alias(name), (-F.col(f"_{name}.k")).alias(value_name)
 
 
-def group_year_report(facts: DataFrame, group: str = "sector") -> DataFrame:
+def group_year_report(facts: DataFrame, group: str = "sector", keys: tuple[str, ...] = ("year",)) -> DataFrame:
     """Per (group, year): summed start/end closes, top gainer and top volume ticker.
 
     ``facts`` holds one row per (ticker, year) with ``group``, ``start_close``,
-    ``end_close``, ``pct`` and ``volume``.
+    ``end_close``, ``pct`` and ``volume``. With further ``keys``, such as a
+    version, each of their values gets a report of its own.
     """
     g_best, g_name, g_val = _leader("pct", "top_gainer", "top_gainer_pct")
     v_best, v_name, v_val = _leader("volume", "top_volume_ticker", "top_volume")
     return (
-        facts.groupBy(group, "year")
+        facts.groupBy(group, *keys)
         .agg(
             level_sum("start_close").alias("start_level"),
             level_sum("end_close").alias("end_level"),
@@ -118,7 +119,7 @@ def group_year_report(facts: DataFrame, group: str = "sector") -> DataFrame:
         )
         .select(
             group,
-            "year",
+            *keys,
             "start_level",
             "end_level",
             pct_change("start_level", "end_level").alias(f"{group}_pct"),

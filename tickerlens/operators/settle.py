@@ -56,3 +56,29 @@ def settle_quotes(quotes: DataFrame) -> DataFrame:
     opens are kept as delivered.
     """
     return latest_load(merge_loads(quotes)).select(*SETTLED_COLUMNS)
+
+
+def merge_copies(quotes: DataFrame) -> DataFrame:
+    """One row per (ticker, date) of quotes without a load time: least low, greatest other values."""
+    values = [(F.min if c == "low" else F.max)(c).alias(c) for c in VALUE_COLUMNS]
+    return quotes.where(F.col("date").isNotNull()).groupBy("ticker", "date").agg(*values)
+
+
+def settled_versions(quotes: DataFrame, known: F.Column) -> DataFrame:
+    """Settled close and volume per (ticker, date), from all rows and from the ``known`` ones only.
+
+    ``known`` may depend on ``date`` and ``loaded_at``. Both versions come out
+    of one aggregation; ``was_known`` tells whether the second has the key.
+    """
+    then = F.when(known, F.col("loaded_at"))
+    return (
+        merge_loads(quotes)
+        .groupBy("ticker", "date")
+        .agg(
+            F.max_by("close", "loaded_at").alias("close"),
+            F.max_by("volume", "loaded_at").alias("volume"),
+            F.max_by("close", then).alias("known_close"),
+            F.max_by("volume", then).alias("known_volume"),
+            F.max(then).isNotNull().alias("was_known"),
+        )
+    )

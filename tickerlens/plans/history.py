@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickerlens.functions.columns import epoch_seconds, iso_date, iso_weekday
 from tickerlens.operators import calendar as cal
 from tickerlens.operators import drawdowns
+from tickerlens.operators import market
 from tickerlens.operators import summary
 from tickerlens.plans.inputs import delivered_quotes, market_bounds, settled_edges, settled_quotes
 from tickerlens.operators.similarity import monthly_returns
@@ -104,3 +105,13 @@ def ticker_yearly_returns_own(spark: SparkSession, source: str) -> DataFrame:
 def ticker_drawdowns(spark: SparkSession, source: str) -> DataFrame:
     """Per ticker and year: the deepest fall of the close from a running peak, with its dates."""
     return drawdowns.yearly_drawdowns(settled_quotes(spark, source))
+
+
+def ticker_market_risk(spark: SparkSession, source: str) -> DataFrame:
+    """Per ticker and year: volatility of its daily returns and its beta to the whole market."""
+    return market.ticker_market_risk(settled_quotes(spark, source))
+
+
+def winner_persistence(spark: SparkSession, source: str) -> DataFrame:
+    """Next-year returns of five groups of tickers ranked by this year's return."""
+    return market.winner_persistence(ticker_yearly_returns(spark, source))

@@ -5,6 +5,10 @@ Usage (after shipping the package with ``--py-files``)::
     spark-submit jobs.py ticker_summary --input IN --output OUT
     spark-submit jobs.py sector_report --input IN --output OUT --first-year 2009 --last-year 2018
     spark-submit jobs.py similar_tickers --input IN --output OUT --year 2017 --threshold 1
+    spark-submit jobs.py sector_report_from_files --prices FILES --companies FILES --output OUT
+
+IN holds the stored tables. Instead of it, ``--prices`` and ``--companies`` name
+raw comma-separated files, which are first stored as tables under OUT.
 
 Each job writes its table(s) as Parquet under OUT, replacing earlier contents,
 plus the text or CSV file its consumers read where it has one.
@@ -18,9 +22,11 @@ import sys
 from pyspark.sql import SparkSession
 
 from tickerlens.operators import text
-from tickerlens.plans import companies, history, ingest, quality, sectors, similarity
+from tickerlens.plans import companies, files, history, ingest, quality, sectors, similarity
 from tickerlens.session import build_session
 from tickerlens.sources import sinks
+from tickerlens.sources.files import store_files
+from tickerlens.sources.lines import read_lines
 
 
 def _ticker_summary(spark: SparkSession, a) -> None:
@@ -86,7 +92,16 @@ def _upsert_quote_revisions(spark: SparkSession, a) -> None:
     merge_quote_batches(read_quotes(spark, a.input), f"{a.output}/quotes_target")
 
 
-JOBS = {
+def _sector_report_from_files(spark: SparkSession, a) -> None:
+    tables = (a.quotes_table, a.companies_table)
+    files.load_file_tables(read_lines(spark, a.prices), read_lines(spark, a.companies), f"{a.output}/tables", *tables)
+    report = files.sector_report_from_tables(spark, (a.first_year, a.last_year), *tables)
+    sinks.write_table(report, f"{a.output}/sector_report")
+
+
+#: Jobs that read raw files themselves.
+FROM_FILES = {"sector_report_from_files": _sector_report_from_files}
+JOBS = FROM_FILES | {
     "ticker_summary": _ticker_summary,
     "sector_report": _sector_report,
     "similar_tickers": _similar_tickers,
@@ -103,7 +118,11 @@ JOBS = {
 def parse_args(argv=None):
     p = argparse.ArgumentParser(description="Run a tickerlens batch job.")
     p.add_argument("job", choices=sorted(JOBS))
-    p.add_argument("--input", required=True, help="location holding quotes/listings/quote_lines Parquet tables")
+    p.add_argument("--input", help="location holding quotes/listings/quote_lines Parquet tables")
+    p.add_argument("--prices", help="raw price files, instead of --input")
+    p.add_argument("--companies", help="raw company files, instead of --input")
+    p.add_argument("--quotes-table", default=files.QUOTES_TABLE, help="named table that the price files are loaded into")
+    p.add_argument("--companies-table", default=files.COMPANIES_TABLE, help="named table that the company files are loaded into")
     p.add_argument("--output", required=True, help="location to write results under")
     p.add_argument("--first-year", type=int, default=2009)
     p.add_argument("--last-year", type=int, default=2018)
@@ -114,12 +133,18 @@ def parse_args(argv=None):
     p.add_argument("--dense", action="store_true")
     p.add_argument("--drop-flat", action="store_true")
     p.add_argument("--both-orders", action="store_true")
-    return p.parse_args(argv)
+    args = p.parse_args(argv)
+    from_files = bool(args.prices and args.companies)
+    if not (from_files or (args.input and args.job not in FROM_FILES)):
+        p.error(f"{args.job} needs --prices and --companies" + ("" if args.job in FROM_FILES else ", or --input"))
+    return args
 
 
 def main(argv=None) -> int:
     args = parse_args(argv)
     spark = build_session(f"tickerlens-{args.job}")
+    if args.input is None and args.job not in FROM_FILES:
+        args.input = store_files(spark, args.prices, args.companies, f"{args.output}/source")
     JOBS[args.job](spark, args)
     return 0
 

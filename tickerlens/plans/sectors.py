@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.operators import calendar as cal
+from tickerlens.operators import market, restatements
 from tickerlens.operators import sectors as sx
 from tickerlens.operators.companies import known_sectors
 from tickerlens.plans.inputs import cleaned_companies, delivered_quotes, market_bounds, settled_edges, settled_quotes
@@ -150,3 +151,14 @@ def sector_year_grid(spark: SparkSession, source: str, years: tuple[int, int] =
         F.coalesce(F.col("quotes"), F.lit(0)).cast("bigint").alias("quotes"),
         F.coalesce(F.col("tickers"), F.lit(0)).cast("bigint").alias("tickers"),
     )
+
+
+def sector_index(spark: SparkSession, source: str) -> DataFrame:
+    """Daily price index per sector that tickers joining or leaving it don't move."""
+    return market.sector_index(settled_quotes(spark, source), known_sectors(cleaned_companies(spark, source)))
+
+
+def sector_report_restatements(spark: SparkSession, source: str, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
+    """Each year's sector report as known on 1 February of the next year, beside today's."""
+    known = restatements.loaded_by_deadline(month=2, day=1)
+    return restatements.sector_report_restatements(delivered_quotes(spark, source, years), cleaned_companies(spark, source), known)

@@ -8,7 +8,7 @@ SELECT ticker, date, loaded_at, close, 'bad_close' AS rule FROM d WHERE close <=
 UNION ALL
 SELECT ticker, date, loaded_at, close, 'low_above_high' AS rule FROM d WHERE low > high
 UNION ALL
-SELECT ticker, date, loaded_at, close, 'close_outside' AS rule FROM d WHERE (close < low OR close > high)
+SELECT ticker, date, loaded_at, close, 'close_outside' AS rule FROM d WHERE low IS NOT NULL AND high IS NOT NULL AND (close < low OR close > high)
 UNION ALL
 SELECT ticker, date, loaded_at, close, 'open_outside' AS rule FROM d WHERE (open < low OR open > high)
 UNION ALL

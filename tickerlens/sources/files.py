@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tickerlens.functions.columns import MISSING_TOKENS, missing_to_null, parse_double, parse_iso_date, parse_long
 from tickerlens.operators.companies import clean_companies, drop_header_rows
 from tickerlens.operators.settle import settle_quotes
-from tickerlens.sources.tables import read_listings, read_quote_lines, read_quotes
+from tickerlens.sources.sinks import write_table
+from tickerlens.sources.tables import LISTINGS_SCHEMA, QUOTES_SCHEMA, read_listings, read_quote_lines, read_quotes, table_path
 
 PRICE_TEXT_SCHEMA = (
     "ticker string, open string, close string, adj_close string, low string, high string, volume string, date string"
@@ -65,6 +66,13 @@ def read_companies_csv(spark: SparkSession, path: str, indexed: bool = False) ->
     return rows
 
 
+def store_files(spark: SparkSession, prices: str, companies: str, location: str) -> str:
+    """Stores raw price and company files as the tables that jobs read; returns ``location``."""
+    write_table(read_prices_csv(spark, prices).select(*QUOTES_SCHEMA.names), table_path(location, "quotes"))
+    write_table(read_companies_csv(spark, companies).select(*LISTINGS_SCHEMA.names), table_path(location, "listings"))
+    return location
+
+
 def register_views(spark: SparkSession, source: str, prefix: str = "") -> list[str]:
     """Registers the stored tables and the main intermediate results as temporary views.
 

@@ -17,6 +17,19 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def load_table(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Replaces the contents of the catalog table ``name`` and returns the table.
+
+    A new table is created at ``location``, on storage that all executors
+    share; an existing one keeps its place and must have the same columns.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
+    df.write.insertInto(name, overwrite=True)
+    return spark.table(name)
+
+
 def write_text_report(lines: DataFrame, path: str) -> None:
     """Writes (line_no, line) rows as one text file in line order."""
     lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
