@@ -6,8 +6,10 @@ Usage (after shipping the package with ``--py-files``)::
     spark-submit jobs.py sector_report --input IN --output OUT --first-year 2009 --last-year 2018
     spark-submit jobs.py similar_tickers --input IN --output OUT --year 2017 --threshold 1
     spark-submit jobs.py sector_report_from_files --prices FILES --companies FILES --output OUT
+    spark-submit jobs.py stream_sector_report --input IN --output OUT
 
-IN holds the stored tables. Instead of it, ``--prices`` and ``--companies`` name
+IN holds the stored tables (and, for streams, the folder ``arrivals`` where quote
+files land). Instead of it, ``--prices`` and ``--companies`` name
 raw comma-separated files, which are first stored as tables under OUT.
 
 Each job writes its table(s) as Parquet under OUT, replacing earlier contents,
@@ -27,6 +29,7 @@ from tickerlens.session import build_session
 from tickerlens.sources import sinks
 from tickerlens.sources.files import store_files
 from tickerlens.sources.lines import read_lines
+from tickerlens.streaming import jobs as streams
 
 
 def _ticker_summary(spark: SparkSession, a) -> None:
@@ -99,6 +102,15 @@ def _sector_report_from_files(spark: SparkSession, a) -> None:
     sinks.write_table(report, f"{a.output}/sector_report")
 
 
+def _stream_sector_report(spark: SparkSession, a) -> None:
+    """Reads what has arrived in IN/arrivals since the last run and brings the report up to date."""
+    arrivals = streams.quote_arrivals(spark, f"{a.input}/arrivals")
+    report = streams.sector_report_stream(
+        arrivals, companies.clean_companies(spark, a.input), f"{a.output}/state", (a.first_year, a.last_year)
+    )
+    sinks.write_table(report, f"{a.output}/sector_report")
+
+
 #: Jobs that read raw files themselves.
 FROM_FILES = {"sector_report_from_files": _sector_report_from_files}
 JOBS = FROM_FILES | {
@@ -112,6 +124,7 @@ JOBS = FROM_FILES | {
     "split_mixed_records": _split_mixed_records,
     "invalid_quote_audit": _invalid_quote_audit,
     "upsert_quote_revisions": _upsert_quote_revisions,
+    "stream_sector_report": _stream_sector_report,
 }
 
 
