@@ -1,8 +1,9 @@
 import random
+import time
 
 import pytest
 
-from tickerlens.llm.pages import extract, host, main_text
+from tickerlens.llm.pages import _features, extract, host, main_text
 
 
 @pytest.mark.parametrize(
@@ -20,12 +21,23 @@ from tickerlens.llm.pages import extract, host, main_text
         ("<div class='page search'><main>all of the text</main></div><p>x</p>", "all of the text"),
         ("<main>all of the text</main><div class=related><article>card</article></div>", "all of the text"),
         ("<p><b>left open<br><p>next</b>", "left open next"),
+        ("one <svg class='icon' viewBox='0 0 9 9'/> two<svg><text>x</text></svg> three", "one two three"),
+        ("<div>the main text of the page</div><article>teaser</article>", "the main text of the page teaser"),
+        ("<div class='market-share'>shares of the market</div><div class=share>Post</div>", "shares of the market"),
+        ("<section class='social history'>a long history</section><div class=comments>many more words of readers</div>", "a long history"),
     ],
 )
 def test_main_text(html, text):
     assert main_text(html, set()) == text
 
 
+def test_deeply_nested_pages_take_little_time():
+    html = "<div>x<b>" * 5000 + "<p>end"
+    began = time.process_time()
+    assert main_text(html, {7}).endswith("x end") and len(list(_features(html))) == 2 * 10_001
+    assert time.process_time() - began < 2
+
+
 def test_host():
     assert [host(u) for u in (None, "https://Www.A.org:80/x?y", "a.org#z")] == ["", "www.a.org", "a.org"]
 

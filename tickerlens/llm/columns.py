@@ -70,12 +70,16 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-LARGEST_BROADCAST_ROWS = 50_000
+LARGEST_BROADCAST_ITEMS = 50_000
 
 
-def join_small(rows: DataFrame, groups: DataFrame, on) -> DataFrame:
-    """Left join with a table of groups: broadcast if it proves small, else left to the planner."""
-    return rows.join(F.broadcast(groups) if groups.count() <= LARGEST_BROADCAST_ROWS else groups, on, "left")
+def join_small(rows: DataFrame, groups: DataFrame, on, items: Column | None = None) -> DataFrame:
+    """Left join with a table of groups: broadcast if it proves small, else left to the planner.
+
+    ``items`` tells how many values a group's row has, if it holds a list.
+    """
+    size = groups.agg(F.sum(F.lit(1) if items is None else items + 1)).first()[0] or 0
+    return rows.join(F.broadcast(groups) if size <= LARGEST_BROADCAST_ITEMS else groups, on, "left")
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,10 +26,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.llm.columns import ROWS_PER_SLICE, join_small
+from tickerlens.llm.columns import ROWS_PER_SLICE, join_small, text_function
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(script|style|title|textarea|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""",
     re.IGNORECASE | re.DOTALL,
 )
@@ -46,6 +46,8 @@ ASIDE_NAMES = set(
     "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_TAGS = {"article", "main"}
+#: Words that also name subjects of articles, such as market share or social history.
+VAGUE_NAMES = set("banner header newsletter notice notices promo promoted related search share sharing social toolbar widget".split())
 #: Elements that a name alone never marks, and names that tell a page's state instead of what an element is.
 UNMARKED_TAGS = ARTICLE_TAGS | {"html", "body"}
 STATES = re.compile(r"\b(?:no|has|with|without)[-_][a-z]+|\b[a-z]+[-_](?:open|closed|enabled|disabled)\b")
@@ -57,19 +59,21 @@ PRIOR_PAGES = 0.5
 
 @dataclass(eq=False)
 class Mark:
-    """An element whose name says that it is side matter, and whether an article lies in it."""
+    """An element whose name says that it is side matter, and whether it may be the page's text all the same."""
 
-    article: bool = False
+    doubtful: bool = False
     characters: int = 0
 
 
-@dataclass
+@dataclass(eq=False)
 class Branch:
-    """One element of a page: its path, its child tags and the marks by name of it and the elements around it."""
+    """One element of a page: a hash of its path, its child tags and the marks by name of it and the elements around it."""
 
-    path: str
+    path: int
     aside: bool
     article: bool
+    parent: Branch | None = None
+    depth: int = 0
     marks: tuple[Mark, ...] = ()
     children: list[str] = field(default_factory=list)
 
@@ -81,8 +85,13 @@ def parse(html: str | None) -> list[tuple[Branch | None, str]]:
     list item.
     """
     html, parts, at = html or "", [], 0
-    stack = [Branch("", False, False)]
+    stack = [Branch(0, False, False)]
     tags = [""]
+    open_tags: Counter = Counter()  # pages may nest thousands of elements
+
+    def close(keep: int) -> None:
+        open_tags.subtract(tags[keep:])
+        del stack[keep:], tags[keep:]
 
     def text(until: int) -> None:
         if until > at:
@@ -97,16 +106,18 @@ def parse(html: str | None) -> list[tuple[Branch | None, str]]:
         if tag not in INLINE:
             parts.append((stack[-1], " "))
         if token[2]:
-            if tag in tags:
-                keep = len(tags) - 1 - tags[::-1].index(tag)
-                del stack[keep:], tags[keep:]
+            if open_tags[tag]:
+                keep = len(tags) - 1
+                while tags[keep] != tag:
+                    keep -= 1
+                close(keep)
             continue
         if tag not in INLINE:
             # A new block ends an open paragraph; a list item or cell ends the one before it.
             for closed, inside in (("p", ("td", "th", "button")), (tag if tag in ("li", "dt", "dd", "tr", "td", "th", "option") else "", ("ul", "ol", "dl", "table"))):
-                for k in range(len(tags) - 1, 0, -1):
+                for k in range(len(tags) - 1, 0, -1) if open_tags[closed] else ():
                     if tags[k] == closed:
-                        del stack[k:], tags[k:]
+                        close(k)
                         break
                     if tags[k] in inside:
                         break
@@ -120,19 +131,21 @@ def parse(html: str | None) -> list[tuple[Branch | None, str]]:
         marks = parent.marks
         if tag in ARTICLE_TAGS:
             for mark in marks:
-                mark.article = True
+                mark.doubtful = True
         if tag not in UNMARKED_TAGS and not ASIDE_NAMES.isdisjoint(names):
             telling = NAME_PARTS.findall(STATES.sub(" ", " ".join(NAMES.findall(token[4])).lower()))
-            if not ASIDE_NAMES.isdisjoint(telling):
-                marks = (*marks, Mark())
-        stack.append(Branch(f"{parent.path}/{'.'.join([tag, *names])}", aside, in_article, marks))
+            if found := ASIDE_NAMES.intersection(telling):
+                marks = (*marks, Mark(doubtful=found <= VAGUE_NAMES))
+        path = xxhash.xxh64_intdigest(f"{parent.path}/{'.'.join([tag, *names])}") >> 1
+        stack.append(Branch(path, aside, in_article, parent, parent.depth + 1, marks))
         tags.append(tag)
+        open_tags[tag] += 1
     text(len(html))
     return parts
 
 
 def _unmarked(parts: list[tuple[Branch, str]]) -> list[tuple[Branch, str]]:
-    """The parts outside marked elements. A mark doesn't count if its element holds an article and more text than is left without it."""
+    """The parts outside marked elements. A doubtful mark doesn't count if its element holds more text than is left without it."""
     marks = dict.fromkeys(chain.from_iterable(b.marks for b, _ in parts))
     if not marks:
         return parts
@@ -142,20 +155,35 @@ def _unmarked(parts: list[tuple[Branch, str]]) -> list[tuple[Branch, str]]:
     void: set[Mark] = set()
     clear = [(b, t) for b, t in parts if not b.marks]
     for mark in marks:  # outer elements come before those in them
-        if mark.article and mark.characters > sum(len(t) for _, t in clear):
+        if mark.doubtful and mark.characters > sum(len(t) for _, t in clear):
             void.add(mark)
             clear = [(b, t) for b, t in parts if void.issuperset(b.marks)]
     return clear
 
 
-def main_text(html: str | None, noise: set[str]) -> str:
-    """Text of the page's article, or of the whole page if it marks none, without side matter and ``noise`` paths."""
-    parts = _unmarked([(b, t) for b, t in parse(html) if not b.aside])
-    if any(b.article for b, _ in parts):
-        parts = [(b, t) for b, t in parts if b.article]
-    if noise:
-        removed = tuple(p + "/" for p in noise)
-        parts = [(b, t) for b, t in parts if not (b.path + "/").startswith(removed)]
+def _outside(parts: list[tuple[Branch, str]], noise: set[int]) -> list[tuple[Branch, str]]:
+    """The parts that lie in no element with one of the ``noise`` paths."""
+    removed: dict[Branch | None, bool] = {None: False}
+
+    def gone(branch: Branch) -> bool:
+        above = []
+        while branch not in removed:
+            above.append(branch)
+            branch = branch.parent
+        found = removed[branch]
+        for inner in reversed(above):
+            found = removed[inner] = found or inner.path in noise
+        return found
+
+    return [(b, t) for b, t in parts if not gone(b)] if noise else parts
+
+
+def main_text(html: str | None, noise: set[int]) -> str:
+    """Text of the page's article, or of the whole page if that has more, without side matter and ``noise`` paths."""
+    parts = _outside(_unmarked([(b, t) for b, t in parse(html) if not b.aside]), noise)
+    articles = [(b, t) for b, t in parts if b.article]
+    if 2 * sum(len(t.strip()) for _, t in articles) >= sum(len(t.strip()) for _, t in parts):
+        parts = articles or parts
     return " ".join("".join(t for _, t in parts).split())
 
 
@@ -163,25 +191,31 @@ def host(url: str | None) -> str:
     return re.sub(r"^[a-z]+://|[/?#:].*$", "", (url or "").lower())
 
 
-def _features(html: str | None) -> Iterator[tuple[str, str, int]]:
-    """Per path of a page: a hash of all its text, and one of its child elements."""
-    texts: dict[str, list[str]] = {}
-    styles: dict[str, dict[int, Branch]] = {}
-    for branch, text in parse(html):
-        path = branch.path
-        styles.setdefault(path, {})[id(branch)] = branch
-        while path:
-            texts.setdefault(path, []).append(text)
-            path = path.rpartition("/")[0]
-    for path, own in texts.items():
-        yield path, "content", xxhash.xxh64_intdigest(" ".join("".join(own).split())) >> 1
-    for path, branches in styles.items():
-        if path:
-            yield path, "style", xxhash.xxh64_intdigest("|".join(",".join(b.children) for b in branches.values())) >> 1
+def _features(html: str | None) -> Iterator[tuple[int, bool, str, int]]:
+    """Per path of a page, and whether it is an outermost one: a hash of all its text, and one of its child elements."""
+    inside: dict[Branch, list[str | Branch]] = {}
+    for branch, item in parse(html):
+        while branch not in inside and branch.parent:
+            inside[branch] = [item]
+            item, branch = branch, branch.parent
+        inside.setdefault(branch, []).append(item)
+    contents: dict[Branch, str] = {}
+    texts: dict[tuple[int, bool], list[str]] = {}
+    styles: dict[tuple[int, bool], list[str]] = {}
+    for branch in sorted(inside, key=lambda b: -b.depth):  # from the leaves up
+        parts = [contents[i] if isinstance(i, Branch) else " ".join(i.split()) for i in inside[branch]]
+        contents[branch] = xxhash.xxh64_hexdigest(" ".join(filter(None, parts))) if any(parts) else ""
+    for branch in inside:
+        if branch.parent:
+            texts.setdefault((branch.path, branch.depth == 1), []).append(contents[branch])
+            styles.setdefault((branch.path, branch.depth == 1), []).append(",".join(branch.children))
+    for kind, found in (("content", texts), ("style", styles)):
+        for path, values in found.items():
+            yield *path, kind, xxhash.xxh64_intdigest("|".join(values)) >> 1
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """(host, path, pages, importance) of the merged elements of each host of ``pages`` (url, html)."""
+    """(host, path, outermost, pages, importance) of the merged elements of each host of ``pages`` (url, html)."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,22 +224,22 @@ def style_tree(pages: DataFrame) -> DataFrame:
                 for url, html in zip(*(c.to_pylist() for c in batch.slice(start, ROWS_PER_SLICE).columns), strict=True):
                     site = host(url)
                     seen.update((site, *feature) for feature in _features(html))
-                columns = list(zip(*seen, strict=True)) or [(), (), (), ()]
-                kinds = (pa.string(), pa.string(), pa.string(), pa.int64())
+                columns = list(zip(*seen, strict=True)) or [(), (), (), (), ()]
+                kinds = (pa.string(), pa.int64(), pa.bool_(), pa.string(), pa.int64())
                 arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([*arrays, pa.array(seen.values(), pa.int64())], names=["host", "path", "kind", "value", "n"])
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array(seen.values(), pa.int64())], names=["host", "path", "outermost", "kind", "value", "n"])
 
     variants = (
         pages.select("url", "html")
-        .mapInArrow(gather, "host string, path string, kind string, value bigint, n bigint")
-        .groupBy("host", "path", "kind", "value")
+        .mapInArrow(gather, "host string, path bigint, outermost boolean, kind string, value bigint, n bigint")
+        .groupBy("host", "path", "outermost", "kind", "value")
         .agg(F.sum("n").alias("n"))
     )
     entropy = F.when(F.col("pages") > 1, 1 - F.col("repeats") / (F.col("pages") * F.ln("pages"))).otherwise(1.0)
     return (
-        variants.groupBy("host", "path", "kind")
+        variants.groupBy("host", "path", "outermost", "kind")
         .agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.ln("n")).alias("repeats"))
-        .groupBy("host", "path")
+        .groupBy("host", "path", "outermost")
         .agg(F.max("pages").alias("pages"), F.max((F.col("pages") * entropy + PRIOR_PAGES) / (F.col("pages") + PRIOR_PAGES)).alias("importance"))
     )
 
@@ -213,7 +247,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
 def noise_paths(pages: DataFrame) -> DataFrame:
     """(site, noise): per host, the paths that matter far less than its pages as a whole."""
     tree = style_tree(pages).checkpoint()
-    whole = tree.where(~F.substring("path", 2, 10_000).contains("/")).groupBy("host").agg(F.max("importance").alias("whole"))
+    whole = tree.where("outermost").groupBy("host").agg(F.max("importance").alias("whole"))
     return (
         tree.join(whole, "host")
         .where(F.col("importance") < LEAST_IMPORTANCE * F.col("whole"))
@@ -236,9 +270,9 @@ def extract(pages: DataFrame) -> DataFrame:
     def site(urls: pa.Array) -> pa.Array:
         return pa.array([host(u) for u in urls.to_pylist()], pa.string())
 
-    @F.arrow_udf("string")
-    def text(html: pa.Array, noise: pa.Array) -> pa.Array:
-        return pa.array([main_text(h, set(n or ())) for h, n in zip(html.to_pylist(), noise.to_pylist(), strict=True)], pa.string())
+    def texts(rows: list) -> pa.Array:
+        return pa.array([main_text(r["html"], set(r["noise"] or ())) for r in rows], pa.string())
 
     rows = pages.select("page_id", "url", "html", site(F.col("url")).alias("site"))
-    return join_small(rows, noise_paths(pages), "site").select("page_id", "url", text("html", "noise").alias("text"))
+    found = join_small(rows, noise_paths(pages), "site", F.size("noise"))
+    return found.select("page_id", "url", text_function(texts, "string")(F.struct("html", "noise")).alias("text"))
