@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tickerlens.llm import token_files
 from tickerlens.llm.huffman import Codebook, SEGMENT, code_lengths
 from tickerlens.llm.token_files import encoder, read_token_files, write_token_files
 
@@ -39,6 +40,15 @@ def test_round_trip(size):
     assert (book.decode(data, checkpoints, sizes) == ids).all()
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 40, 8_000_000])
+def test_slices_hold_every_row_once(monkeypatch, slice_bytes):
+    monkeypatch.setattr(token_files, "SLICE_BYTES", slice_bytes)
+    batch = pa.record_batch({"doc_id": list(range(9)), "text": ["a" * n if n % 3 else None for n in (0, 7, 30, 1, 90, 2, 2, 9, 8)]})
+    parts = list(token_files._slices(batch))
+    assert pa.Table.from_batches(parts) == pa.Table.from_batches([batch])
+    assert all(part.num_rows == 1 or sum(len(t or "") for t in part["text"].to_pylist()) <= slice_bytes for part in parts)
+
+
 def test_files_hold_the_ids_in_document_order(spark, workdir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = {9: "Hello,  World's\nend <|endoftext|> x<|startoftext|>", 2: None, 4: "", 7: "Ünïcode İ ´é 日本 " * 300, 5: "it's 42!!"}

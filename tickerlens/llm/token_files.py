@@ -18,6 +18,7 @@ import json
 import string
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,26 +27,33 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickerlens.llm.columns import ROWS_PER_SLICE, emptied_after_tasks, per_task
+from tickerlens.llm.columns import ROWS_PER_SLICE
 from tickerlens.llm.huffman import SEGMENT, Codebook, code_lengths
 from tickerlens.session import scratch_folder
 
-#: Entries of the table of known chunks before it starts anew; with one batch of texts this bounds a worker's memory.
-TABLE_ENTRIES = 800_000
+#: Texts of this size together are split and encoded at a time, which bounds a worker's memory.
+SLICE_BYTES = 8_000_000
 CHUNKS_PER_CALL = 128
+PUNCTUATION_AT_END = r"(?P<end>[!-/:-@\[-`{-~]*)$"
+#: Letters that stay single letters in lower case and composed form.
+PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 #: Stands between chunks that are encoded in one call. No other character has a zero byte.
 MARK = "\0"
 
 
 def is_word(text: str) -> bool:
     """Whether ``text`` has only letters, and still does in lower case and composed form."""
-    if text.isascii():
-        return text.isalpha()
     return unicodedata.normalize("NFC", text).lower().isalpha() and max(text) < "\U00010000"
 
 
+def are_words(texts: pa.Array) -> pa.Array:
+    plain = pc.match_substring_regex(texts, PLAIN_LETTERS)
+    others = pa.array(map(is_word, texts.filter(pc.invert(plain)).to_pylist()), pa.bool_())
+    return pc.replace_with_mask(plain, pc.invert(plain), others)
+
+
 class ChunkEncoder:
-    """Encodes texts one distinct chunk at a time.
+    """Encodes texts by their distinct chunks.
 
     It fits byte-level vocabularies that mark the ends of words, drop white
     space and keep letters apart from punctuation.
@@ -62,64 +70,56 @@ class ChunkEncoder:
         self.mark = mark[0]
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(with_added_tokens=True), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self.known: dict[str, bytes] = {}
-        emptied_after_tasks(self)
-
-    def forget(self) -> None:
-        self.known.clear()
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _encode(self, chunks: list[str], words: bool) -> None:
-        """Encode chunks in groups; ids are told apart by the ends of words, or else by marks.
+    def _encoded(self, chunks: pa.Array, words: bool) -> pa.Array:
+        """The ids of each chunk. Groups are encoded at once; ends of words, or else marks, tell their ids apart.
 
         The tokenizer's time for a text grows faster than its length, so groups are small.
         """
-        between, gap = (" ", 0) if words else (f" {MARK} ", 4)
-        groups = [chunks[k : k + CHUNKS_PER_CALL] for k in range(0, len(chunks), CHUNKS_PER_CALL)]
-        encoded = self.tokenizer.encode_batch_fast([between.join(g) for g in groups], add_special_tokens=False)
-        for group, encoding in zip(groups, encoded, strict=True):
+        starts = np.append(np.arange(0, len(chunks), CHUNKS_PER_CALL), len(chunks))
+        groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), chunks), " " if words else f" {MARK} ")
+        encoded = self.tokenizer.encode_batch_fast(groups.to_pylist(), add_special_tokens=False)
+        found, sizes = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        for start, end, encoding in zip(starts[:-1], starts[1:], encoded, strict=True):
             ids = np.array(encoding.ids, np.uint32)
-            cuts = np.flatnonzero(self.ends_word[ids])[:-1] + 1 if words else np.flatnonzero(ids == self.mark)
-            if len(cuts) == len(group) - 1:
-                data, ends = ids.tobytes(), (cuts * 4).tolist()
-                spans = map(slice, [0, *(e + gap for e in ends)], [*ends, len(data)])
-                self.known.update(zip(group, map(data.__getitem__, spans), strict=True))
-            else:  # a chunk holds marks itself
-                self.known.update((chunk, self._ids(chunk).tobytes()) for chunk in group)
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks; punctuation after a word is encoded by itself."""
-        known, words, others, ended = self.known, set(), set(), []
-        for chunk in chunks:
-            if chunk not in known:
-                word = chunk.rstrip(string.punctuation)
-                if is_word(word):
-                    words.add(word)
-                    if len(word) < len(chunk):
-                        others.add(chunk[len(word) :])
-                        ended.append((chunk, word))
-                else:
-                    others.add(chunk)
-        self._encode([w for w in words if w not in known], words=True)
-        self._encode([c for c in others if c not in known], words=False)
-        for chunk, word in ended:
-            known[chunk] = known[word] + known[chunk[len(word) :]]
+            if words:
+                ends = np.flatnonzero(self.ends_word[ids]) + 1
+            else:
+                marks = np.flatnonzero(ids == self.mark)
+                ends = np.append(marks - np.arange(len(marks)), len(ids) - len(marks))
+                ids = np.delete(ids, marks)
+            if len(ends) != end - start:  # a chunk holds marks itself
+                each = [self._ids(chunk) for chunk in chunks[start:end].to_pylist()]
+                ids, ends = np.concatenate(each), np.cumsum([len(e) for e in each])
+            found.append(ids)
+            sizes.append(np.diff(ends, prepend=0))
+        offsets = 4 * np.cumsum(np.concatenate(sizes))
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.concatenate(found))]
+        return pa.Array.from_buffers(pa.binary(), len(chunks), buffers)
+
+    def _parts(self, texts: pa.Array, words: bool) -> pa.Array:
+        """The ids of each text, encoding equal ones once; none for a null or empty one."""
+        distinct = pc.unique(texts.filter(pc.greater(pc.binary_length(texts), 0)))
+        return self._encoded(distinct, words).take(pc.index_in(texts, value_set=distinct))
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text and ``end_id``, as little-endian unsigned 32-bit integers; null texts count as empty."""
         split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
         chunks = split.flatten().dictionary_encode()
-        distinct = chunks.dictionary.to_pylist()
-        if len(self.known) > TABLE_ENTRIES:
-            self.known.clear()
-        self._learn(distinct)
-        pieces = pa.array([self.known[c] for c in distinct], pa.binary()).take(chunks.indices)
-        _, starts, ids = pieces.buffers()
+        # Punctuation after a word is encoded by itself.
+        stems = pc.ascii_rtrim(chunks.dictionary, string.punctuation)
+        words = are_words(stems)
+        ends = pc.struct_field(pc.extract_regex(chunks.dictionary, PUNCTUATION_AT_END), "end")
+        first = self._parts(pc.if_else(words, stems, None), words=True)
+        rest = self._parts(pc.if_else(words, ends, chunks.dictionary), words=False)
+        joined = pc.binary_join_element_wise(first, rest, b"", null_handling="replace", null_replacement=b"")
+        _, starts, ids = joined.take(chunks.indices).buffers()
         bounds = np.frombuffer(starts, np.int32)[split.offsets.to_numpy()]
-        joined = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), ids])
-        return pc.binary_join_element_wise(joined, np.array([end_id], "<u4").tobytes(), b"")
+        whole = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), ids])
+        return pc.binary_join_element_wise(whole, np.array([end_id], "<u4").tobytes(), b"")
 
 
 @functools.lru_cache(maxsize=2)
@@ -138,16 +138,27 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, ROWS_PER_SLICE)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch of (doc_id, text) with up to ``SLICE_BYTES`` of text, or a single longer one."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def encoded(docs: DataFrame, vocabulary, end_id: int) -> DataFrame:
     """(doc_id, ids) of every document, the end id included."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = encoder(vocabulary.value)
-        for part in _texts(batches):
+        for part in chain.from_iterable(map(_slices, batches)):
             yield pa.RecordBatch.from_arrays([part.column(0), model.encode(part.column(1), end_id)], names=["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(per_task(encode), f"doc_id {kind}, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary")
 
 
 def id_counts(texts: DataFrame) -> np.ndarray:
