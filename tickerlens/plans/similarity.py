@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.operators import neighbours
 from tickerlens.operators import similarity as sim
 from tickerlens.operators.graph import connected_components
 from tickerlens.plans.inputs import market_bounds, settled_edges, settled_quotes
@@ -91,10 +92,10 @@ def similar_ticker_clusters(spark: SparkSession, source: str, year: int = YEAR,
 
 
 def approx_similar_pairs(spark: SparkSession, source: str, year: int = YEAR, threshold: float = THRESHOLD) -> DataFrame:
-    """Similar pairs found without comparing every pair.
+    """Most similar pairs, with exact values, found by hashing the vectors into a few random grids."""
+    return sim.pair_layout(neighbours.hashed_pairs(_vectors(spark, source, year), threshold))
 
-    The grid band join already compares only tickers that share a
-    neighbourhood in two months, and it misses no pair, so it serves as the
-    fast search with a miss rate of zero.
-    """
-    return sim.similar_pairs(_vectors(spark, source, year), threshold)
+
+def nearest_tickers(spark: SparkSession, source: str, year: int = YEAR, count: int = 10) -> DataFrame:
+    """Each ticker's closest others by monthly returns, however far away they are."""
+    return neighbours.nearest_tickers(_vectors(spark, source, year), count)
