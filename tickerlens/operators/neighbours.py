@@ -91,4 +91,4 @@ def hashed_pairs(vectors: DataFrame, threshold: float = 1.0, grids: int = 8, mon
     a = placed.select("cell", F.col("ticker").alias("ticker_a"), F.col("milli").alias("ma"))
     b = placed.select("cell", F.col("ticker").alias("ticker_b"), F.col("milli").alias("mb"))
     met = a.join(b, "cell").where((F.col("ticker_a") < F.col("ticker_b")) & within(reach))
-    return met.drop("cell").dropDuplicates(["ticker_a", "ticker_b"])
+    return met.select("ticker_a", "ticker_b", "ma", "mb").dropDuplicates(["ticker_a", "ticker_b"])

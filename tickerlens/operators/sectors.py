@@ -276,16 +276,16 @@ def year_grid(keys: DataFrame, first_year: int, last_year: int) -> DataFrame:
     return keys.withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
 
 
-def sector_ticker_volume(with_sector: DataFrame) -> DataFrame:
-    """Total volume and quote count per (sector, year, ticker)."""
-    return (
-        with_sector.withColumn("year", F.year("date"))
-        .groupBy("sector", "year", "ticker")
+def sector_ticker_volume(settled: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Total volume and quote count per (sector, year, ticker); quotes are summed before the sector is joined."""
+    volumes = (
+        settled.groupBy("ticker", F.year("date").alias("year"))
         .agg(
             F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"),
             F.count(F.lit(1)).alias("quotes"),
         )
     )
+    return attach_sector(volumes, sectors).select("sector", "year", "ticker", "volume", "quotes")
 
 
 def top_volume_tickers(volumes: DataFrame) -> DataFrame:

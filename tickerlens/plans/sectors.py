@@ -90,23 +90,28 @@ def sector_daily_levels(spark: SparkSession, source: str) -> DataFrame:
     return sx.sector_daily_levels(attach_sector(spark, source))
 
 
+def _edges_with_sector(spark: SparkSession, source: str, period: str) -> DataFrame:
+    """Settled quotes of each period's first and last trading date, with their known sector."""
+    return sx.attach_sector(settled_edges(spark, source, period), known_sectors(cleaned_companies(spark, source)))
+
+
 def sector_yearly_returns(spark: SparkSession, source: str) -> DataFrame:
     """Return of each sector's summed closes between the market's year bounds."""
-    return sx.group_period_returns(attach_sector(spark, source), market_bounds(spark, source, "year"), "year").select(
+    return sx.group_period_returns(_edges_with_sector(spark, source, "year"), market_bounds(spark, source, "year"), "year").select(
         "sector", "year", "start_level", "end_level", "pct"
     )
 
 
 def sector_monthly_returns(spark: SparkSession, source: str) -> DataFrame:
     """Return of each sector's summed closes between the market's month bounds."""
-    return sx.group_period_returns(attach_sector(spark, source), market_bounds(spark, source, "month"), "month").select(
+    return sx.group_period_returns(_edges_with_sector(spark, source, "month"), market_bounds(spark, source, "month"), "month").select(
         "sector", "year", "month", "start_level", "end_level", "pct"
     )
 
 
 def sector_ticker_volume(spark: SparkSession, source: str) -> DataFrame:
     """Total volume and settled quote count per sector, year and ticker."""
-    return sx.sector_ticker_volume(attach_sector(spark, source))
+    return sx.sector_ticker_volume(settled_quotes(spark, source), known_sectors(cleaned_companies(spark, source)))
 
 
 def top_volume_tickers(spark: SparkSession, source: str) -> DataFrame:
@@ -137,12 +142,9 @@ def sector_year_grid(spark: SparkSession, source: str, years: tuple[int, int] =
     """Every known sector and year of the range, with quote and ticker counts (zero if none)."""
     sectors = known_sectors(cleaned_companies(spark, source))
     counts = (
-        sx.attach_sector(settled_quotes(spark, source, years), sectors)
-        .withColumn("year", F.year("date"))
-        .groupBy("sector", "year", "ticker")
-        .agg(F.count(F.lit(1)).alias("_q"))
+        sx.sector_ticker_volume(settled_quotes(spark, source, years), sectors)
         .groupBy("sector", "year")
-        .agg(F.sum("_q").cast("bigint").alias("quotes"), F.count(F.lit(1)).alias("tickers"))
+        .agg(F.sum("quotes").cast("bigint").alias("quotes"), F.count(F.lit(1)).alias("tickers"))
     )
     grid = sx.year_grid(sectors.select("sector").distinct(), *years)
     return grid.join(counts, ["sector", "year"], "left").select(
