@@ -64,6 +64,14 @@ def test_files_hold_the_ids_in_document_order(spark, workdir):
         before += len(expected)
 
 
+@pytest.mark.parametrize("width", ["<u2", "<u4"])
+def test_narrowed_ids_keep_their_values(width):
+    ids = [[5, 60_000], [], [7], [1, 2, 3]]
+    stored = pa.array([np.array(i, "<u4").tobytes() for i in ids], pa.binary())
+    for part, expected in ((stored, ids), (stored.slice(1, 2), ids[1:3])):
+        assert [np.frombuffer(i, width).tolist() for i in token_files.narrowed(part, width).to_pylist()] == expected
+
+
 def test_empty_table(spark, workdir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(spark.createDataFrame([], "doc_id bigint, text string"), path, 1, f"{workdir}/tokens")

@@ -149,25 +149,34 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start = end
 
 
-def encoded(docs: DataFrame, vocabulary, end_id: int) -> DataFrame:
-    """(doc_id, ids) of every document, the end id included."""
+def narrowed(ids: pa.Array, width: str) -> pa.Array:
+    """Texts' 32-bit ids as numbers of another ``width``."""
+    _, starts, data = ids.buffers()
+    offsets = np.frombuffer(starts, np.int32)[ids.offset : ids.offset + len(ids) + 1] // 4
+    numbers = np.frombuffer(data, "<u4")[offsets[0] : offsets[-1]].astype(width)
+    offsets = (offsets - offsets[0]) * numbers.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(numbers)])
+
+
+def encoded(docs: DataFrame, vocabulary, end_id: int, width: str) -> DataFrame:
+    """(doc_id, ids) of every document, the end id included, as numbers of ``width``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = encoder(vocabulary.value)
         for part in chain.from_iterable(map(_slices, batches)):
-            yield pa.RecordBatch.from_arrays([part.column(0), model.encode(part.column(1), end_id)], names=["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([part.column(0), narrowed(model.encode(part.column(1), end_id), width)], names=["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary")
 
 
-def id_counts(texts: DataFrame) -> np.ndarray:
+def id_counts(texts: DataFrame, width: str) -> np.ndarray:
     """How often each token id occurs in ``texts`` (ids). Tasks emit at most one row per id of the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
         for part in _texts(batches):
-            found = np.bincount(np.frombuffer(b"".join(part.column(0).to_pylist()), "<u4"), minlength=len(totals))
+            found = np.bincount(np.frombuffer(b"".join(part.column(0).to_pylist()), width), minlength=len(totals))
             found[: len(totals)] += totals
             totals = found
         seen = np.flatnonzero(totals)
@@ -190,17 +199,20 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, end_id: int, path:
     spark = docs.sparkSession
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
+    # Until they are coded, ids take two bytes each if all fit.
+    most = max(end_id, Tokenizer.from_str(vocabulary.value).get_vocab_size(with_added_tokens=True))
+    width = "<u2" if most < 1 << 16 else "<u4"
     unordered = scratch_folder(spark, "token-ids")
-    encoded(docs, vocabulary, end_id).write.option("compression", "zstd").parquet(unordered)
+    encoded(docs, vocabulary, end_id, width).write.option("compression", "zstd").parquet(unordered)
     texts = spark.read.parquet(unordered)
-    lengths = code_lengths(id_counts(texts)).tobytes()
+    lengths = code_lengths(id_counts(texts, width)).tobytes()
     spark.createDataFrame([(bytearray(lengths),)], "lengths binary").coalesce(1).write.parquet(f"{path}/codebook")
     shared = spark.sparkContext.broadcast(lengths)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book, before = codebook(shared.value), 0
         for part in _texts(batches):
-            ids = [np.frombuffer(i, "<u4") for i in part.column(1).to_pylist()]
+            ids = [np.frombuffer(i, width) for i in part.column(1).to_pylist()]
             coded = [book.encode(i) for i in ids]
             sizes = np.array([len(i) for i in ids], np.int64)
             starts = before + np.cumsum(sizes) - sizes
