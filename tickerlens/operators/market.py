@@ -50,6 +50,12 @@ def sector_index(settled: DataFrame, sectors: DataFrame) -> DataFrame:
     return days.select("sector", "date", "tickers", (F.lit(BASE_LEVEL) * F.product(factor).over(so_far)).alias("index_level"))
 
 
+def trading_days(settled: DataFrame) -> DataFrame:
+    """(date, number): the dates on which any ticker has a close above 0, counted from 1."""
+    dates = settled.where(F.col("close") > 0).select("date").distinct()
+    return dates.select("date", F.row_number().over(Window.orderBy("date")).alias("number"))
+
+
 def daily_returns(settled: DataFrame) -> DataFrame:
     """(ticker, date, close, previous_close, pct) where a ticker has a close on the trading date just before.
 
@@ -65,6 +71,12 @@ def daily_returns(settled: DataFrame) -> DataFrame:
     )
 
 
+def market_returns(returns: DataFrame) -> DataFrame:
+    """(date, market): percent change of the summed closes of all tickers that have a return that day."""
+    sums = returns.groupBy("date").agg(level_sum("close").alias("now"), level_sum("previous_close").alias("before"))
+    return sums.select("date", pct_change("before", "now").alias("market"))
+
+
 def ticker_market_risk(settled: DataFrame) -> DataFrame:
     """(ticker, year, returns, volatility, beta) of tickers with two daily returns or more in the year.
 
@@ -72,11 +84,9 @@ def ticker_market_risk(settled: DataFrame) -> DataFrame:
     long series lose no precision.
     """
     returns = daily_returns(settled)
-    market = returns.groupBy("date").agg(level_sum("close").alias("now"), level_sum("previous_close").alias("before"))
-    market = market.select("date", pct_change("before", "now").alias("market"))
     spread = F.var_samp("market")
     return (
-        returns.join(F.broadcast(market), "date")
+        returns.join(F.broadcast(market_returns(returns)), "date")
         .groupBy("ticker", F.year("date").alias("year"))
         .agg(
             F.count(F.lit(1)).alias("returns"),

@@ -13,7 +13,9 @@ from tickerlens.functions.columns import epoch_seconds, iso_date, iso_weekday
 from tickerlens.operators import calendar as cal
 from tickerlens.operators import drawdowns
 from tickerlens.operators import market
+from tickerlens.operators import signals
 from tickerlens.operators import summary
+from tickerlens.operators import volatility
 from tickerlens.plans.inputs import delivered_quotes, market_bounds, settled_edges, settled_quotes
 from tickerlens.operators.similarity import monthly_returns
 
@@ -115,3 +117,23 @@ def ticker_market_risk(spark: SparkSession, source: str) -> DataFrame:
 def winner_persistence(spark: SparkSession, source: str) -> DataFrame:
     """Next-year returns of five groups of tickers ranked by this year's return."""
     return market.winner_persistence(ticker_yearly_returns(spark, source))
+
+
+def market_breadth(spark: SparkSession, source: str) -> DataFrame:
+    """Per trading date: how many tickers rose, fell, stood still, or reached a one-year high or low."""
+    return signals.market_breadth(settled_quotes(spark, source))
+
+
+def trend_trades(spark: SparkSession, source: str) -> DataFrame:
+    """Every trade of a rule that follows the 50-day average against the 200-day one, with its result."""
+    return signals.trend_trades(settled_quotes(spark, source))
+
+
+def volume_event_study(spark: SparkSession, source: str) -> DataFrame:
+    """Returns beyond the market's in the days before and after a ticker's volume jumps."""
+    return signals.volume_event_study(settled_quotes(spark, source))
+
+
+def volatility_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Each ticker's volatility, forecast for every month from what was known before it."""
+    return volatility.volatility_forecast(market.daily_returns(settled_quotes(spark, source)))
