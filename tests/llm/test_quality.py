@@ -1,9 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tickerlens.llm.quality import count_text, judge, keep_good
+from tickerlens.llm.quality import FLOOR, SIZE, count_text, judge, keep_good, least_determinants
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -48,3 +49,44 @@ def test_junk_goes_and_clean_documents_stay(spark):
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == sorted([*kept, clean[0][0]])
     assert judge(docs.limit(0)).count() == 0 and keep_good(docs.limit(0)).count() == 0
+
+
+#: In four dimensions, the closest half of a normal sample has this share of its variance.
+HALF_VARIANCE = 0.47414
+
+
+def plain_least_determinant(x, rng, starts=150):
+    """The half with the least determinant that random starts lead to: its centre and covariance."""
+    half, factor, best = len(x) // 2, 1 / HALF_VARIANCE, (np.inf, None, None)
+    for _ in range(starts):
+        part = x[rng.choice(len(x), SIZE + 1, replace=False)]
+        last = np.inf
+        while True:
+            center, covariance = part.mean(0), np.cov(part.T, bias=True) * factor + FLOOR
+            size = np.linalg.slogdet(covariance)[1]
+            if len(part) == half and size > last - 1e-9:
+                break
+            last = size if len(part) == half else np.inf
+            away = x - center
+            part = x[np.argsort(np.einsum("ni,ij,nj->n", away, np.linalg.inv(covariance), away), kind="stable")[:half]]
+        best = min(best, (last, center.tolist(), covariance.tolist()))
+    return best
+
+
+def test_estimates_equal_a_plain_search(spark):
+    rng = np.random.default_rng(6)
+    groups = {}
+    for name, away in (("far", 9.0), ("near", 4.0), ("clean", 0.0)):
+        mix = rng.normal(size=(SIZE, SIZE)) + 2 * np.eye(SIZE)
+        x = rng.normal(size=(1500, SIZE)) @ mix
+        x[: 450 if away else 0] = rng.normal(size=(450 if away else 0, SIZE)) * 0.5 + away * np.array([1, -1, 1, 1])
+        groups[name] = x
+    groups["alike"] = np.ones((120, SIZE))
+    rows = [(name, row.tolist()) for name, x in groups.items() for row in x] + [("few", [0.0] * SIZE)] * 99
+    got = {r.group: r for r in least_determinants(spark.createDataFrame(rows, "group string, x array<double>")).collect()}
+    assert got.keys() == groups.keys()
+    for name, x in groups.items():
+        size, center, covariance = plain_least_determinant(x, rng)
+        assert got[name].determinant == pytest.approx(size, abs=0.05)
+        away = np.array(got[name].center) - center
+        assert away @ np.linalg.inv(covariance) @ away < 0.01

@@ -5,11 +5,13 @@ minimum-covariance-determinant (MCD) estimate gives the centre and covariance
 of the bulk of the documents, untouched by junk; a document whose statistics
 lie far from it by Mahalanobis distance is rejected.
 
-The estimate starts from medians and quartiles and repeats concentration
-steps: measure all documents, keep the closest half of each group,
-and estimate anew from those. A step is one aggregation of all documents into
-sums per group and distance band, so a group of any size costs each task one
-small row per band.
+The MCD is the half of a group whose covariance has the least determinant. The
+search starts from three rough but robust estimates and repeats concentration
+steps: measure all documents, keep the closest half of each group, and
+estimate anew from those, until the determinant falls no further. The start
+that ends lowest wins. A step is one aggregation of all documents into sums per
+group and distance band, so a group of any size costs each task one small row
+per band.
 """
 
 from __future__ import annotations
@@ -38,8 +40,9 @@ STATISTICS = {
 SIZE = len(STATISTICS)
 
 KEPT_SHARE = 0.5
-STEPS = 4
 LEAST_ROWS = 100
+#: The search ends once a step lowers the logarithm of the determinant by less than this.
+LEAST_FALL = 0.001
 #: Squared distance beyond which a document is rejected: about one clean document in three million at four statistics.
 FARTHEST = 36.0
 
@@ -109,24 +112,118 @@ def _bulk_spread() -> float:
     return KEPT_SHARE / below(low, SIZE + 2)
 
 
-def _estimate(bands: pd.DataFrame) -> pd.DataFrame:
-    """Centre and inverse covariance of the closest share of one group, from its sums per distance band."""
+FLOOR = np.diag([least**2 for _, least in STATISTICS.values()])
+ESTIMATE = "group string, start string, center array<double>, inverse array<double>, determinant double, settled boolean"
+PAIRS = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
+
+
+def _products(values: list[Column]) -> Column:
+    """Means of the products of all pairs of ``values``: the upper half of a matrix."""
+    return F.array(*(F.avg(values[i] * values[j]) for i, j in PAIRS))
+
+
+def _matrix(upper: np.ndarray) -> np.ndarray:
+    matrix = np.zeros((SIZE, SIZE))
+    matrix[np.triu_indices(SIZE)] = upper
+    return matrix + np.triu(matrix, 1).T
+
+
+def _concentrate(bands: pd.DataFrame) -> pd.DataFrame:
+    """The estimate from the closest half of one group, given its sums per distance band.
+
+    The band in which the half ends counts in part.
+    """
     bands = bands.sort_values("band")
-    before = bands["n"].cumsum() - bands["n"]
-    bulk = bands[before < KEPT_SHARE * bands["n"].sum()]
-    n = bulk["n"].sum()
-    center = np.sum(np.stack(bulk["sums"]), axis=0) / n
-    second = np.zeros((SIZE, SIZE))
-    second[np.triu_indices(SIZE)] = np.sum(np.stack(bulk["products"]), axis=0) / n
-    second = second + np.triu(second, 1).T
-    floor = np.diag([least**2 for _, least in STATISTICS.values()])
-    covariance = (second - np.outer(center, center)) * _bulk_spread() + floor
+    n = bands["n"].to_numpy(float)
+    half = KEPT_SHARE * n.sum()
+    share = np.clip((half - (n.cumsum() - n)) / n, 0, 1)
+    center = share @ np.stack(bands["sums"]) / half
+    second = _matrix(share @ np.stack(bands["products"]) / half)
+    covariance = (second - np.outer(center, center)) * _bulk_spread() + FLOOR
+    determinant = np.linalg.slogdet(covariance)[1]
     first = bands.iloc[0]
     return pd.DataFrame(
-        {"group": [first["group"]], "center": [center.tolist()], "inverse": [np.linalg.inv(covariance).ravel().tolist()]}
+        {
+            "group": [first["group"]],
+            "start": [first["start"]],
+            "center": [center.tolist()],
+            "inverse": [np.linalg.inv(covariance).ravel().tolist()],
+            "determinant": [determinant],
+            "settled": [bool(first["before"] - determinant < LEAST_FALL)],
+        }
     )
 
 
+def _first_estimates(rows: DataFrame) -> DataFrame:
+    """Three estimates for each group of 100 rows or more, which junk can hardly move.
+
+    All lie at the medians. Their shapes come from the quartiles alone, from the
+    directions of the rows seen from there, and from values squeezed by tanh.
+    """
+    quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(SIZE)]
+    spread = [F.sqrt(F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + FLOOR[i, i]) for i in range(SIZE)]
+    scales = (
+        rows.groupBy("group")
+        .agg(*quartiles, F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= LEAST_ROWS)
+        .select("group", F.array(*(F.col(f"q{i}")[1] for i in range(SIZE))).alias("center"), F.array(*spread).alias("spread"))
+        .checkpoint()
+    )
+    away = [(F.col("x")[i] - F.col("center")[i]) / F.col("spread")[i] for i in range(SIZE)]
+    length = F.sqrt(sum((a * a for a in away[1:]), away[0] * away[0])) + 1e-9
+    shapes = (
+        join_small(rows, scales, "group")
+        .where("center is not null")
+        .groupBy("group")
+        .agg(
+            F.any_value("center").alias("center"),
+            F.any_value("spread").alias("spread"),
+            _products([a / length for a in away]).alias("directions"),
+            _products([F.tanh(a) for a in away]).alias("squeezed"),
+        )
+    )
+
+    def estimates(batches):
+        for batch in batches:
+            found = []
+            for row in batch.itertuples():
+                scale = np.outer(row.spread, row.spread)
+                for start, upper in (("quartiles", None), ("directions", row.directions), ("squeezed", row.squeezed)):
+                    shape = np.eye(SIZE) if upper is None else _matrix(upper)
+                    shape = shape * SIZE / max(np.trace(shape), 1e-9)
+                    inverse = np.linalg.inv(shape * scale + FLOOR)
+                    found.append((row.group, start, row.center, inverse.ravel().tolist(), np.inf, False))
+            yield pd.DataFrame(found, columns=["group", "start", "center", "inverse", "determinant", "settled"])
+
+    return shapes.mapInPandas(estimates, ESTIMATE)
+
+
+def least_determinants(rows: DataFrame) -> DataFrame:
+    """(group, center, inverse, determinant): the MCD estimate of each group of 100 rows or more.
+
+    ``rows`` has group and x, the list of statistics. ``determinant`` is the
+    logarithm of that of the covariance.
+    """
+    estimates = _first_estimates(rows).checkpoint()
+    while not estimates.where("not settled").isEmpty():
+        bands = (
+            join_small(rows, estimates.where("not settled"), "group")
+            .where("center is not null")
+            .withColumn("band", F.floor(8 * F.ln(_distance() + 1e-6)))
+            .groupBy("group", "start", "band")
+            .agg(
+                F.count(F.lit(1)).alias("n"),
+                F.any_value("determinant").alias("before"),
+                F.array(*(F.sum(F.col("x")[i]) for i in range(SIZE))).alias("sums"),
+                F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i, j in PAIRS)).alias("products"),
+            )
+        )
+        moved = bands.groupBy("group", "start").applyInPandas(_concentrate, ESTIMATE)
+        estimates = estimates.where("settled").unionByName(moved).coalesce(8).checkpoint()
+    best = F.min_by(F.struct("center", "inverse", "determinant"), F.struct("determinant", "start"))
+    return estimates.groupBy("group").agg(best.alias("best")).select("group", "best.*")
+
+
 def fit(counted: DataFrame) -> DataFrame:
     """(lang_, source_, center, inverse): the estimate for each language and source.
 
@@ -153,32 +250,7 @@ def fit(counted: DataFrame) -> DataFrame:
     )
     same_kind = F.col("lang").eqNullSafe(F.col("lang_")) & F.col("source").eqNullSafe(F.col("source_"))
     rows = join_small(rows, groups, same_kind).select("group", "x").checkpoint()
-    quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(SIZE)]
-    spread = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + least**2 for i, (_, least) in enumerate(STATISTICS.values())]
-    estimates = (
-        rows.groupBy("group")
-        .agg(*quartiles, F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= LEAST_ROWS)
-        .select(
-            "group",
-            F.array(*(F.col(f"q{i}")[1] for i in range(SIZE))).alias("center"),
-            F.array(*(1 / spread[i] if i == j else F.lit(0.0) for i in range(SIZE) for j in range(SIZE))).alias("inverse"),
-        )
-        .checkpoint()
-    )
-    for _ in range(STEPS):
-        bands = (
-            join_small(rows, estimates, "group")
-            .where("center is not null")
-            .withColumn("band", F.floor(8 * F.ln(_distance() + 1e-6)))
-            .groupBy("group", "band")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.array(*(F.sum(F.col("x")[i]) for i in range(SIZE))).alias("sums"),
-                F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(SIZE) for j in range(i, SIZE))).alias("products"),
-            )
-        )
-        estimates = bands.groupBy("group").applyInPandas(_estimate, estimates.schema).checkpoint()
+    estimates = least_determinants(rows)
     return groups.join(estimates, "group", "left").select("lang_", "source_", "center", "inverse").checkpoint()
 
 
