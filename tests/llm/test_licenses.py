@@ -52,6 +52,12 @@ def test_short_notices_are_found_edited_and_told_apart(spark):
         "This Source Code File is subject to the terms of the Mozilla Public License": "mpl",
         "This is free and unencumbered work released into the public domain": "unlicense",
         "licensed under the Creative Commons Attribution 4.0 International License": "cc-by",
+        "under the terms of the GNU Affero General Public License, version 3": "agpl,gpl",
+        "Distributed under the Boost Software License Version 1.0. See the file": "boost",
+        "available under the terms of the Artistic License, 2.0": "artistic",
+        "Licensed under the CC0 1.0 Universal": "cc0",
+        "Distributed under the Apple Software License, Version 3.1": "",
+        "under the terms of the Public License 2.0": "",
         "Released under the BSD License": "",
         "Licensed under the Mozilla License, Version 2.0": "",
         "This work is licensed under the GNU Free Documentation License": "",

@@ -26,7 +26,7 @@ MOST_EDITS = 0.2
 #: Words that tell licenses apart: a copy of a notice has all of the notice's and no others.
 NAMES = (
     "mit apache gnu general lesser affero documentation mozilla eclipse bsd isc cc sa nc nd "
-    "creative commons attribution sharealike noncommercial noderivatives"
+    "creative commons attribution sharealike noncommercial noderivatives cc0 boost artistic"
 ).split()
 
 #: Phrases that name a license by themselves, and the label of each.
@@ -56,6 +56,19 @@ NOTICES = {
     "distributed with this file, You can obtain one at": "mpl",
     "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
     "use, compile, sell, or distribute this software": "unlicense",
+    "under the terms of the GNU Affero General Public License": "agpl",
+    "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+    "the Free Software Foundation": "agpl",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License": "epl",
+    "Distributed under the Boost Software License, Version 1.0": "boost",
+    "This software is provided as-is, without any express or implied warranty. In no event will the authors be held "
+    "liable for any damages arising from the use of this software": "zlib",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+    "alter it and redistribute it freely": "zlib",
+    "under the terms of the Artistic License 2.0": "artistic",
+    "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to "
+    "this software to the public domain worldwide": "cc0",
+    "Licensed under CC0 1.0 Universal": "cc0",
     "Licensed under CC BY 4.0": "cc-by",
     "Licensed under CC BY-SA 4.0": "cc-by-sa",
     "Licensed under CC BY-NC 4.0": "cc-by-nc",
