@@ -90,3 +90,21 @@ def test_a_link_beside_the_pivot_shows_in_a_shared_difference():
         (linked, _, *left), (_, _, *right) = (minhash.compare(hashed[0], s, least, 85) for s in hashed[1:])
         if not linked and 100 * len(x & y) >= 85 * len(x | y):
             assert np.intersect1d(np.concatenate(left), np.concatenate(right)).size
+
+
+def test_members_that_share_few_differences_are_not_compared(spark):
+    # Made-up sets: every member has 16 differences from the pivot, 3 of them from a small stock.
+    chance, pivot, rows, sets = random.Random(2), np.arange(1000, 1148, dtype=np.uint64), [], {}
+    for k in range(300):
+        own = [*chance.sample(range(900, 930), 3), *range(5000 + 20 * k, 5013 + 20 * k)]
+        if k % 50 == 1:  # linked with the one before
+            own = [*sorted(sets[k - 1] - set(pivot.tolist()))[:-1], 4999]
+        sets[k] = set(chance.sample(pivot.tolist(), 132)) if k % 50 != 1 else sets[k - 1] & set(pivot.tolist())
+        sets[k] |= set(own)
+        linked, shared, outside, lacking = minhash.compare(pivot, np.array(sorted(sets[k]), np.uint64), 148, 85)
+        rows.append(("p", k, len(sets[k]), 148, bool(linked), shared, outside.tolist(), lacking.tolist()))
+    schema = "a string, b long, size long, least long, linked boolean, shared long, outside array<long>, lacking array<long>"
+    found = {tuple(sorted((r.a, r.b))) for r in minhash.pairs_beside_pivots(spark.createDataFrame(rows, schema), 85).collect()}
+    links = {(a, b) for b in sets for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert len(links) >= 6 and links <= found
+    assert len(found) < 600
