@@ -64,3 +64,23 @@ def test_rows_that_arrive_later_on_a_merged_day_count(spark, workdir):
     merge_quote_batches(rows.where("hour(loaded_at) = 8"), f"{workdir}/t")
     merged = merge_quote_batches(rows, f"{workdir}/t").collect()
     assert sorted((r.ticker, r.close) for r in merged) == [("AAA", 12.0), ("BBB", 5.0)]
+
+
+def test_steps_read_only_their_own_rows(spark, workdir):
+    # Made-up quotes: one a day for 40 days, merged in steps of 10 days.
+    days = spark.range(40).selectExpr("date_add(date'2017-01-02', cast(id as int)) date", "id")
+    rows = days.selectExpr(
+        "'AAA' ticker", "1.0D open", "cast(id as double) close", "1.0D adj_close", "1.0D low", "2.0D high", "id volume", "date",
+        "cast(date as timestamp) + interval 20 hours loaded_at",
+    )
+    rows.write.parquet(f"{workdir}/quotes")
+    quotes, scans = spark.read.parquet(f"{workdir}/quotes"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scans.add(batch.num_rows)
+            yield batch
+
+    merged = merge_quote_batches(quotes.mapInArrow(counted, quotes.schema), f"{workdir}/target", days_per_step=10)
+    assert _rows(merged) == _rows(settle_quotes(quotes))
+    assert scans.value <= 2 * 40  # once to plan the steps, once to deal the rows out to them

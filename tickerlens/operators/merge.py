@@ -12,9 +12,12 @@ Layout under the target location::
     steps/step=<n>/year=<y>/   settled rows of year y as of step n
     progress/step=<n>/         one row: the step's finished days with their row counts, and rewritten years
     rejected/step=<n>/         rows without a date, kept aside
+    batches/<run>/batch=<k>/   pending rows, where a run has several steps
 
 A step rewrites only the years its batch touches, so the cost of a step
-follows the size of the batch and of those years, not of the whole table.
+follows the size of the batch and of those years, not of the whole table. A run
+of several steps first writes the pending rows apart by step, so the input is
+scanned for them once, however many steps there are.
 The progress rows of a step are written after its data; a step whose
 progress is missing is simply done again (its folder is overwritten), so a
 restart neither skips nor repeats a batch. Every read comes from written
@@ -23,6 +26,7 @@ files, which keeps lineage one step long.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,6 +125,16 @@ def plan_days(quotes: DataFrame) -> list:
     )
 
 
+def pending_batches(quotes: DataFrame, groups: list[list], all_days: list, folder: str) -> list[DataFrame]:
+    """The rows of each group of load days; those of several groups are written below ``folder`` in one pass."""
+    chosen = [load_day_runs(days, all_days) for days in groups]
+    if len(groups) < 2:
+        return [quotes.where(c) for c in chosen]
+    number = F.coalesce(*(F.when(c, F.lit(k)) for k, c in enumerate(chosen)))
+    quotes.withColumn("batch", number).where(F.col("batch").isNotNull()).write.partitionBy("batch").parquet(folder)
+    return [quotes.sparkSession.read.schema(quotes.schema).parquet(f"{folder}/batch={k}") for k in range(len(groups))]
+
+
 def merge_quote_batches(
     quotes: DataFrame,
     target: str,
@@ -140,12 +154,11 @@ def merge_quote_batches(
     pending = [d for d in planned if d.rows > done.get(d.day, 0)]
     step = _last_step(spark, target)
     latest = _latest_pieces(spark, target)
-    for steps_run, group in enumerate(pending[k : k + days_per_step] for k in range(0, len(pending), days_per_step)):
-        if stop_after_steps is not None and steps_run >= stop_after_steps:
-            break
+    groups = [pending[k : k + days_per_step] for k in range(0, len(pending), days_per_step)][:stop_after_steps]
+    days = [[d.day for d in group] for group in groups]
+    batches = pending_batches(quotes, days, [d.day for d in planned], f"{target}/batches/{uuid.uuid4().hex[:12]}")
+    for group, batch in zip(groups, batches, strict=True):
         step += 1
-        days = [d.day for d in group]
-        batch = quotes.where(load_day_runs(days, [d.day for d in planned]))
         if any(d.undated for d in group):
             batch.where(F.col("date").isNull()).write.mode("overwrite").parquet(f"{target}/rejected/step={step}")
         years = sorted({y for d in group for y in d.years if y is not None})
