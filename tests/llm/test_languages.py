@@ -1,8 +1,10 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
+from tickerlens.llm.chunks import ChunkSums
 from tickerlens.llm.languages import END, START, LanguageModels, fit, keep_known, predicted, word_grams
 
 PARTS = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "er", "ung", "ach"], "cc": ["ção", "elle", "eau", "ré"]}
@@ -58,3 +60,17 @@ def test_nothing_to_learn_from(spark):
     models = fit(docs)
     assert docs.select(predicted(docs, "text", models).alias("p")).first().p.lang_pred == "und"
     assert docs.limit(0).select(predicted(docs, "text", models)).count() == 0
+
+
+def test_many_new_chunks_are_measured_in_parts():
+    # Made-up words: a slice of texts with 50,000 distinct ones.
+    sizes = []
+
+    def measure(chunks):
+        sizes.append(len(chunks))
+        return np.array([[len(c), 1] for c in chunks])
+
+    texts = [" ".join(f"w{k}" for k in range(n, n + 100)) for n in range(0, 50_000, 100)] + [None, "W1 w1"]
+    totals = ChunkSums(2, measure).totals(texts)
+    assert totals.tolist() == [[sum(map(len, (t or "").split())), len((t or "").split())] for t in texts]
+    assert sum(sizes) == 50_000 and max(sizes) <= 5000
